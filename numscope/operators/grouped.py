@@ -157,3 +157,40 @@ def grouped_pca(df: DataFrame, group: Sequence[str], features: Sequence[str], k:
     schema = ", ".join([f"{fld.name} {fld.dataType.simpleString()}" for fld in key_fields]
                        + ["component int", "ratio double"] + [f"loading_{f} double" for f in features])
     return mom.groupBy(*group).applyInPandas(decompose, schema)
+
+
+def grouped_silhouette(labelled: DataFrame, group: Sequence[str], xs: Sequence[str],
+                       cluster_col: str = "cluster") -> DataFrame:
+    """Mean squared-Euclidean silhouette within each group: group...,
+    n_clusters, silhouette (null for a group with one cluster).
+
+    Per (group, cluster) statistics are gathered into one array per group
+    and joined back, so each row scores against its own group's clusters
+    with array functions; no pairs of rows are formed."""
+    group = list(group)
+    d = len(xs)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.avg(x).alias(f"_m{i}") for i, x in enumerate(xs)]
+    aggs += [F.var_pop(x).alias(f"_v{i}") for i, x in enumerate(xs)]
+    per = labelled.groupBy(*group, cluster_col).agg(*aggs)
+    vsum = None
+    for i in range(d):
+        vsum = F.col(f"_v{i}") if vsum is None else vsum + F.col(f"_v{i}")
+    stats = (per.select(*group, F.struct(F.col(cluster_col).alias("cl"), F.col("n").alias("n"),
+                                         F.array(*[F.col(f"_m{i}") for i in range(d)]).alias("m"),
+                                         vsum.alias("v")).alias("st"))
+             .groupBy(*group).agg(F.collect_list("st").alias("_stats"), F.count(F.lit(1)).alias("n_clusters")))
+    rows = labelled.select(*group, F.col(cluster_col).alias("_own"),
+                           F.array(*[F.col(x).cast("double") for x in xs]).alias("_x"))
+    dist = f"({array_sq_distance('_x', 's.m')} + s.v)"
+    scored = (rows.join(stats, group)
+              .withColumn("_a", F.expr(f"aggregate(filter(_stats, s -> s.cl = _own), 0D, "
+                                       f"(acc, s) -> CASE WHEN s.n > 1 THEN {dist} * s.n / (s.n - 1) ELSE 0D END)"))
+              .withColumn("_b", F.expr(f"array_min(transform(filter(_stats, s -> s.cl != _own), s -> {dist}))"))
+              .withColumn("_n_own", F.expr("filter(_stats, s -> s.cl = _own)[0].n")))
+    top = F.greatest("_a", "_b")
+    s = (F.when(F.col("n_clusters") < 2, F.lit(None).cast("double"))
+         .when(F.col("_n_own") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0))
+         .otherwise((F.col("_b") - F.col("_a")) / top))
+    return scored.withColumn("_s", s).groupBy(*group).agg(
+        F.first("n_clusters").cast("int").alias("n_clusters"), F.avg("_s").alias("silhouette"))
