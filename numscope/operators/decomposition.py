@@ -27,7 +27,7 @@ from numscope.operators.features import Scaler
 
 # Up to this width the covariance is one aggregate per pair; beyond it the
 # Gramian is accumulated by MLlib.
-PAIRWISE_MAX_WIDTH = 32
+PAIRWISE_MAX_WIDTH = 8
 
 
 @dataclass(frozen=True)

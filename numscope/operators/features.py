@@ -69,9 +69,16 @@ class Scaler:
         return spark.createDataFrame(rows, schema)
 
 
+# Above this many features the statistics come from MLlib's vector
+# summarizer instead of one aggregate per column (generated code stays small).
+WIDE = 8
+
+
 def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
     """Mean and sample std of each feature in one aggregation pass (partial
     aggregates per task, one small merge).  No rows is an error."""
+    if len(features) > WIDE:
+        return _fit_scaler_vector(df, features)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, f in enumerate(features):
         x = F.col(f).cast("double")
@@ -86,6 +93,20 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
     return Scaler(tuple(features), means, stds, n)
 
 
+def _fit_scaler_vector(df: DataFrame, features: Sequence[str]) -> Scaler:
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    vec = VectorAssembler(inputCols=list(features), outputCol="_v", handleInvalid="error").transform(
+        df.select(*[F.col(f).cast("double").alias(f) for f in features]))
+    r = vec.select(Summarizer.metrics("count", "mean", "std").summary(F.col("_v")).alias("s")).first()["s"]
+    n = int(r["count"])
+    if n == 0:
+        raise ValueError("cannot fit a scaler on an empty table")
+    stds = tuple(0.0 if (v != v or n < 2) else float(v) for v in r["std"].toArray())
+    return Scaler(tuple(features), tuple(float(v) for v in r["mean"].toArray()), stds, n)
+
+
 def group_scaler_stats(df: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per-group scaler statistics, one row per group: n, m_<f>, s_<f>.
 

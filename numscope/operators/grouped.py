@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from numscope.functions.vectors import array_nearest, array_sq_distance
 from numscope.operators.decomposition import canonical_sign
+from numscope.operators.silhouette import array_silhouette
 from numscope.session import ensure_checkpoint_dir
 
 
@@ -77,19 +78,19 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
         for _ in range(max_iter):
             cur = _as_arrays(centres, group)
             lab = data.join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
+            w = Window.partitionBy(*group).orderBy("from_idx")
             new = (lab.groupBy(*group, F.col("_near.idx").alias("from_idx"))
                    .agg(*[F.avg(F.col("_p")[i]).alias(f"_m{i}") for i in range(len(zs))])
-                   .select(*group, "from_idx", F.array(*[F.col(f"_m{i}") for i in range(len(zs))]).alias("c")))
-            new = new.checkpoint()
-            old = centres.withColumnRenamed("idx", "from_idx").withColumnRenamed("c", "c_old")
-            moved = (new.join(old, group + ["from_idx"], "left")
-                     .agg(F.max(F.when(F.col("c_old").isNull(), F.lit(float("inf")))
-                                .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m"),
-                          F.count(F.lit(1)).alias("n")).first())
-            lost = centres.count() - int(moved["n"])
-            w = Window.partitionBy(*group).orderBy("from_idx")
-            centres = new.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).drop("from_idx").checkpoint()
-            if lost == 0 and moved["m"] is not None and moved["m"] <= tol * tol:
+                   .select(*group, "from_idx", F.array(*[F.col(f"_m{i}") for i in range(len(zs))]).alias("c"))
+                   .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+                   .checkpoint())
+            old = centres.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
+            # Largest squared move; a centre that lost all members counts as unconverged.
+            moved = (new.join(old, group + ["from_idx"], "full_outer")
+                     .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
+                                .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
+            centres = new.drop("from_idx")
+            if moved is not None and moved <= tol * tol:
                 break
         ranked = centres.withColumn(
             "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
@@ -180,17 +181,7 @@ def grouped_silhouette(labelled: DataFrame, group: Sequence[str], xs: Sequence[s
                                          F.array(*[F.col(f"_m{i}") for i in range(d)]).alias("m"),
                                          vsum.alias("v")).alias("st"))
              .groupBy(*group).agg(F.collect_list("st").alias("_stats"), F.count(F.lit(1)).alias("n_clusters")))
-    rows = labelled.select(*group, F.col(cluster_col).alias("_own"),
-                           F.array(*[F.col(x).cast("double") for x in xs]).alias("_x"))
-    dist = f"({array_sq_distance('_x', 's.m')} + s.v)"
-    scored = (rows.join(stats, group)
-              .withColumn("_a", F.expr(f"aggregate(filter(_stats, s -> s.cl = _own), 0D, "
-                                       f"(acc, s) -> CASE WHEN s.n > 1 THEN {dist} * s.n / (s.n - 1) ELSE 0D END)"))
-              .withColumn("_b", F.expr(f"array_min(transform(filter(_stats, s -> s.cl != _own), s -> {dist}))"))
-              .withColumn("_n_own", F.expr("filter(_stats, s -> s.cl = _own)[0].n")))
-    top = F.greatest("_a", "_b")
-    s = (F.when(F.col("n_clusters") < 2, F.lit(None).cast("double"))
-         .when(F.col("_n_own") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0))
-         .otherwise((F.col("_b") - F.col("_a")) / top))
-    return scored.withColumn("_s", s).groupBy(*group).agg(
-        F.first("n_clusters").cast("int").alias("n_clusters"), F.avg("_s").alias("silhouette"))
+    rows = labelled.select(*group, *xs, F.col(cluster_col).alias("_own"))
+    scored = array_silhouette(rows.join(stats, group), xs, "_own", F.col("_stats"), F.col("n_clusters"))
+    return scored.groupBy(*group).agg(
+        F.first("n_clusters").cast("int").alias("n_clusters"), F.avg("s").alias("silhouette"))

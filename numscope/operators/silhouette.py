@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numscope.functions.vectors import sq_distance
@@ -35,6 +35,8 @@ class ClusterStats:
 
 def cluster_stats(df: DataFrame, xs: Sequence[str], cluster_col: str) -> list[ClusterStats]:
     """Statistics per cluster (model-sized: one row per cluster)."""
+    if len(xs) > 8:
+        return _cluster_stats_vector(df, xs, cluster_col)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, x in enumerate(xs):
         aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
@@ -50,6 +52,25 @@ def cluster_stats(df: DataFrame, xs: Sequence[str], cluster_col: str) -> list[Cl
     return out
 
 
+def _cluster_stats_vector(df: DataFrame, xs: Sequence[str], cluster_col: str) -> list[ClusterStats]:
+    """Wide inputs: MLlib's vector summarizer as the grouped aggregate."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    vec = VectorAssembler(inputCols=list(xs), outputCol="_v", handleInvalid="error").transform(
+        df.filter(F.col(cluster_col).isNotNull()).select(cluster_col, *[F.col(x).cast("double").alias(x) for x in xs]))
+    summ = Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")
+    rows = vec.groupBy(cluster_col).agg(summ).limit(MAX_CLUSTERS + 1).collect()
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    out = []
+    for r in rows:
+        n = int(r["s"]["count"])
+        var_sum = float(r["s"]["variance"].toArray().sum()) * (n - 1) / n if n > 1 else 0.0
+        out.append(ClusterStats(r[cluster_col], n, tuple(float(v) for v in r["s"]["mean"].toArray()), var_sum))
+    return out
+
+
 def _stage_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
                       stats: Sequence[ClusterStats]) -> DataFrame:
     """Append a, b and s in three projections: the per-cluster distances,
@@ -77,13 +98,50 @@ def _stage_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
     return out.withColumn("s", s).drop("_n_own")
 
 
+# Beyond this many clusters x dimensions the per-row distances are evaluated
+# with array functions over a literal statistics array instead of unrolled
+# arithmetic, whose generated code would outgrow the JVM's method limit.
+UNROLL_MAX_TERMS = 256
+
+
+def stats_array(stats: Sequence[ClusterStats]) -> Column:
+    """The cluster statistics as one literal array<struct<cl, n, m, v>>."""
+    return F.array(*[F.struct(F.lit(st.cluster).alias("cl"), F.lit(st.n).cast("bigint").alias("n"),
+                              F.array(*[F.lit(float(v)) for v in st.mean]).alias("m"),
+                              F.lit(float(st.var_sum)).alias("v")) for st in stats])
+
+
+def array_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str, stats_col: Column,
+                     n_clusters: Column | None = None) -> DataFrame:
+    """a, b, s with array functions, against a column holding the cluster
+    statistics (a literal, or one joined in per group)."""
+    out = df.withColumn("_x", F.array(*[F.col(x).cast("double") for x in xs])).withColumn("_stats", stats_col)
+    dist = "(aggregate(zip_with(_x, s.m, (p, q) -> (p - q) * (p - q)), 0D, (t, u) -> t + u) + s.v)"
+    own = f"`{cluster_col}`"
+    out = (out.withColumn("a", F.expr(f"aggregate(filter(_stats, s -> s.cl = {own}), 0D, "
+                                      f"(acc, s) -> CASE WHEN s.n > 1 THEN {dist} * s.n / (s.n - 1) ELSE 0D END)"))
+           .withColumn("b", F.expr(f"array_min(transform(filter(_stats, s -> s.cl != {own}), s -> {dist}))"))
+           .withColumn("_n_own", F.expr(f"filter(_stats, s -> s.cl = {own})[0].n")))
+    top = F.greatest("a", "b")
+    s = F.when(F.col("_n_own") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / top)
+    if n_clusters is not None:
+        s = F.when(n_clusters < 2, F.lit(None).cast("double")).otherwise(s)
+    return out.withColumn("s", s).drop("_x", "_stats", "_n_own")
+
+
+def _score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequence[ClusterStats]) -> DataFrame:
+    if len(stats) * len(xs) > UNROLL_MAX_TERMS:
+        return array_silhouette(df, xs, cluster_col, stats_array(stats))
+    return _stage_silhouette(df, xs, cluster_col, stats)
+
+
 def with_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
                     stats: Sequence[ClusterStats] | None = None) -> DataFrame:
     """Append a, b and s to every row."""
     stats = stats if stats is not None else cluster_stats(df, xs, cluster_col)
     if len(stats) < 2:
         raise ValueError("silhouette needs at least two clusters")
-    return _stage_silhouette(df, xs, cluster_col, stats)
+    return _score_rows(df, xs, cluster_col, stats)
 
 
 @dataclass(frozen=True)
@@ -103,6 +161,6 @@ def silhouette_score(df: DataFrame, xs: Sequence[str], cluster_col: str,
         if allow_single:
             return SilhouetteScore(None, n, len(stats))
         raise ValueError("silhouette needs at least two clusters")
-    scored = _stage_silhouette(df.filter(F.col(cluster_col).isNotNull()), xs, cluster_col, stats)
+    scored = _score_rows(df.filter(F.col(cluster_col).isNotNull()), xs, cluster_col, stats)
     value = scored.agg(F.avg("s")).first()[0]
     return SilhouetteScore(float(value), n, len(stats))
