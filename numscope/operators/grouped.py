@@ -48,63 +48,136 @@ def _as_arrays(centres: DataFrame, group: Sequence[str], order: str = "idx") ->
             .select(*group, F.transform("_s", lambda s: s["c"]).alias("_cs")))
 
 
+# When groups x k x d stays below this, centres travel to the executors as a
+# literal map (one job per iteration, nothing checkpointed); beyond it they
+# stay a DataFrame joined to the rows and checkpointed every iteration.
+LITERAL_MAX_VALUES = 50_000
+
+
 def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str],
                    k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> tuple[DataFrame, DataFrame]:
     """Fit k-means separately within each group of ``df`` on the (already
     scaled) columns ``zs``.  ``keys`` identify rows (for the seeding draws).
 
-    Returns (labelled rows with ``cluster``, centres as group..., cluster,
-    center array).  Clusters are numbered per group by the lexicographic
-    order of their centres; a group with fewer distinct points than k gets
-    fewer clusters (all rows in cluster 0 when it has one)."""
+    Returns (labelled rows with ``cluster`` and ``distance``, centres as
+    group..., cluster, center array).  Clusters are numbered per group by
+    the lexicographic order of their centres; a group with fewer distinct
+    points than k gets fewer clusters (all rows in cluster 0 when it has
+    one)."""
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     group = list(group)
     data = df.withColumn("_p", F.array(*[F.col(z).cast("double") for z in zs]))
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = (data.groupBy(*group).agg(F.min_by("_p", _uniform(keys, seed, 0)).alias("c"))
-                 .withColumn("idx", F.lit(0)))
-        centres = first.checkpoint()
-        for j in range(1, k):
-            cur = _as_arrays(centres, group)
-            d2 = F.expr(f"array_min(transform(_cs, c -> {array_sq_distance('_p', 'c')}))")
-            race = -F.log(_uniform(keys, seed, j)) / F.col("_d2")
-            pick = (data.join(cur, group).withColumn("_d2", d2).filter(F.col("_d2") > 0)
-                    .groupBy(*group).agg(F.min_by("_p", race).alias("c")).withColumn("idx", F.lit(j)))
-            centres = centres.unionByName(pick).checkpoint()
-        for _ in range(max_iter):
-            cur = _as_arrays(centres, group)
-            lab = data.join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
-            w = Window.partitionBy(*group).orderBy("from_idx")
-            new = (lab.groupBy(*group, F.col("_near.idx").alias("from_idx"))
-                   .agg(*[F.avg(F.col("_p")[i]).alias(f"_m{i}") for i in range(len(zs))])
-                   .select(*group, "from_idx", F.array(*[F.col(f"_m{i}") for i in range(len(zs))]).alias("c"))
-                   .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-                   .checkpoint())
-            old = centres.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
-            # Largest squared move; a centre that lost all members counts as unconverged.
-            moved = (new.join(old, group + ["from_idx"], "full_outer")
-                     .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
-                                .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
-            centres = new.drop("from_idx")
-            if moved is not None and moved <= tol * tol:
-                break
-        ranked = centres.withColumn(
-            "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
-        ranked = ranked.checkpoint()
-        cur = _as_arrays(ranked, group, order="cluster")
-        labelled = (df.withColumn("_p", F.array(*[F.col(z).cast("double") for z in zs]))
-                    .join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
-                    .withColumn("cluster", F.col("_near.idx").cast("int"))
-                    .withColumn("distance", F.sqrt(F.col("_near.sq")))
-                    .drop("_p", "_cs", "_near"))
-        out_centres = ranked.select(*group, "cluster", F.col("c").alias("center"))
+        first = data.groupBy(*group).agg(F.min_by("_p", _uniform(keys, seed, 0)).alias("c"))
+        n_groups = first.count()
+        if len(group) == 1 and n_groups * k * len(zs) <= LITERAL_MAX_VALUES:
+            centres = _fit_literal(data, group[0], keys, first, k, seed, max_iter, tol)
+        else:
+            centres = _fit_frames(data, group, keys, first, k, seed, max_iter, tol)
     finally:
         data.unpersist()
-    return labelled, out_centres
+    ranked = centres.withColumn(
+        "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
+    cur = _as_arrays(ranked, group, order="cluster")
+    labelled = (df.withColumn("_p", F.array(*[F.col(z).cast("double") for z in zs]))
+                .join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
+                .withColumn("cluster", F.col("_near.idx").cast("int"))
+                .withColumn("distance", F.sqrt(F.col("_near.sq")))
+                .drop("_p", "_cs", "_near"))
+    return labelled, ranked.select(*group, "cluster", F.col("c").alias("center"))
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"CAST({v} AS BIGINT)"
+    return repr(v)
+
+
+def _lit_centres(groups: dict, key_type) -> F.Column:
+    """A literal map from group key to its centres (array<array<double>>),
+    written as one SQL expression so it costs a single parse."""
+    def arr(c):
+        return "array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in c) + ")"
+    items = [f"CAST({_sql_literal(g)} AS {key_type.simpleString()}), array({', '.join(arr(c) for c in cs)})"
+             for g, cs in groups.items()]
+    return F.expr("map(" + ", ".join(items) + ")")
+
+
+def _fit_literal(data: DataFrame, g: str, keys, first: DataFrame, k, seed, max_iter, tol) -> DataFrame:
+    """Lloyd iterations with the centres held on the Spark driver (their
+    total size was checked against LITERAL_MAX_VALUES)."""
+    spark = data.sparkSession
+    key_type = data.schema[g].dataType
+    cents = {r[g]: [list(r["c"])] for r in first.collect()}
+    for j in range(1, k):
+        cur = _lit_centres(cents, key_type)
+        d2 = F.expr(f"array_min(transform(_cs, c -> {array_sq_distance('_p', 'c')}))")
+        race = -F.log(_uniform(keys, seed, j)) / F.col("_d2")
+        picks = (data.withColumn("_cs", F.element_at(cur, F.col(g))).withColumn("_d2", d2)
+                 .filter(F.col("_d2") > 0).groupBy(g).agg(F.min_by("_p", race).alias("c")).collect())
+        for r in picks:
+            cents[r[g]].append(list(r["c"]))
+    d = len(next(iter(cents.values()))[0])
+    for _ in range(max_iter):
+        cur = _lit_centres(cents, key_type)
+        lab = data.withColumn("_cs", F.element_at(cur, F.col(g))).withColumn("_near", array_nearest("_p", "_cs"))
+        rows = (lab.groupBy(g, F.col("_near.idx").alias("i"))
+                .agg(*[F.avg(F.col("_p")[t]).alias(f"_m{t}") for t in range(d)]).collect())
+        new: dict = {}
+        for r in sorted(rows, key=lambda r: (str(r[g]), r["i"])):
+            new.setdefault(r[g], []).append((r["i"], [float(r[f"_m{t}"]) for t in range(d)]))
+        moved = 0.0
+        for key, old in cents.items():
+            got = new.get(key, [])
+            if len(got) != len(old):
+                moved = float("inf")
+            for i, c in got:
+                moved = max(moved, sum((a - b) ** 2 for a, b in zip(c, old[i])))
+        cents = {key: [c for _, c in v] for key, v in new.items()}
+        if moved <= tol * tol:
+            break
+    rows = [(key, i, c) for key, cs in cents.items() for i, c in enumerate(cs)]
+    schema = f"{g} {key_type.simpleString()}, idx int, c array<double>"
+    return spark.createDataFrame(rows, schema)
+
+
+def _fit_frames(data: DataFrame, group, keys, first: DataFrame, k, seed, max_iter, tol) -> DataFrame:
+    """Lloyd iterations with the centres kept as a checkpointed DataFrame,
+    for any number of groups."""
+    ensure_checkpoint_dir(data.sparkSession)
+    centres = first.withColumn("idx", F.lit(0)).checkpoint()
+    for j in range(1, k):
+        cur = _as_arrays(centres, group)
+        d2 = F.expr(f"array_min(transform(_cs, c -> {array_sq_distance('_p', 'c')}))")
+        race = -F.log(_uniform(keys, seed, j)) / F.col("_d2")
+        pick = (data.join(cur, group).withColumn("_d2", d2).filter(F.col("_d2") > 0)
+                .groupBy(*group).agg(F.min_by("_p", race).alias("c")).withColumn("idx", F.lit(j)))
+        centres = centres.unionByName(pick).checkpoint()
+    d = len(data.select("_p").first()[0])
+    for _ in range(max_iter):
+        cur = _as_arrays(centres, group)
+        lab = data.join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
+        w = Window.partitionBy(*group).orderBy("from_idx")
+        new = (lab.groupBy(*group, F.col("_near.idx").alias("from_idx"))
+               .agg(*[F.avg(F.col("_p")[i]).alias(f"_m{i}") for i in range(d)])
+               .select(*group, "from_idx", F.array(*[F.col(f"_m{i}") for i in range(d)]).alias("c"))
+               .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+               .checkpoint())
+        old = centres.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
+        # Largest squared move; a centre that lost all members counts as unconverged.
+        moved = (new.join(old, group + ["from_idx"], "full_outer")
+                 .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
+                            .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
+        centres = new.drop("from_idx")
+        if moved is not None and moved <= tol * tol:
+            break
+    return centres
 
 
 def grouped_moments(df: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:
