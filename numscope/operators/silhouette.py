@@ -129,7 +129,7 @@ def array_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str, stats_c
     return out.withColumn("s", s).drop("_x", "_stats", "_n_own")
 
 
-def _score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequence[ClusterStats]) -> DataFrame:
+def score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequence[ClusterStats]) -> DataFrame:
     if len(stats) * len(xs) > UNROLL_MAX_TERMS:
         return array_silhouette(df, xs, cluster_col, stats_array(stats))
     return _stage_silhouette(df, xs, cluster_col, stats)
@@ -141,7 +141,7 @@ def with_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
     stats = stats if stats is not None else cluster_stats(df, xs, cluster_col)
     if len(stats) < 2:
         raise ValueError("silhouette needs at least two clusters")
-    return _score_rows(df, xs, cluster_col, stats)
+    return score_rows(df, xs, cluster_col, stats)
 
 
 @dataclass(frozen=True)
@@ -161,6 +161,6 @@ def silhouette_score(df: DataFrame, xs: Sequence[str], cluster_col: str,
         if allow_single:
             return SilhouetteScore(None, n, len(stats))
         raise ValueError("silhouette needs at least two clusters")
-    scored = _score_rows(df.filter(F.col(cluster_col).isNotNull()), xs, cluster_col, stats)
+    scored = score_rows(df.filter(F.col(cluster_col).isNotNull()), xs, cluster_col, stats)
     value = scored.agg(F.avg("s")).first()[0]
     return SilhouetteScore(float(value), n, len(stats))

@@ -330,20 +330,26 @@ def sampled_rates(spark: SparkSession, data_dir: str, fraction: float, seed: int
 
 def sampled_silhouette(spark: SparkSession, data_dir: str, target_rows: int = 40000,
                        min_fraction: float = 0.01, seed: int | None = None) -> DataFrame:
-    """Scaled-space silhouette of the state_code labelling from a random
-    sample of at least ``min_fraction`` of C (and about ``target_rows`` rows,
-    enough for a standard error near 0.002)."""
+    """Scaled-space silhouette of the state_code labelling, scoring only a
+    random sample of C (at least ``min_fraction`` of it, about
+    ``target_rows`` rows).
+
+    The scaler and per-cluster statistics come from one aggregation over
+    all of C (O(n * d)); only the O(n * k * d) scoring runs on the sample.
+    Statistics taken from the sample itself would add noise that dominates
+    when clusters overlap."""
     seed = random.randrange(1 << 31) if seed is None else seed
     frac = _sample_fraction(spark, data_dir, target_rows, min_fraction)
-    s = sampled_rates(spark, data_dir, frac, seed)
-    s.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sc = fit_scaler(s, FEATURES)
-        lab = s.select("state_code", *sc.z_columns())
-        res = silhouette_score(lab, Z, "state_code")
-    finally:
-        s.unpersist()
-    return spark.createDataFrame([(res.silhouette, res.n_rows)], "silhouette_estimate double, n_sampled bigint")
+    c = current_valid(spark, data_dir)
+    sc = fit_scaler(c, FEATURES)
+    lab = c.select(*KEY, "state_code", *sc.z_columns())
+    from numscope.operators.silhouette import cluster_stats, score_rows
+    stats = cluster_stats(lab, Z, "state_code")
+    if len(stats) < 2:
+        raise ValueError("silhouette needs at least two clusters")
+    sample = lab.filter(hash_fraction(KEY, seed) < F.lit(frac)) if frac < 1.0 else lab
+    r = score_rows(sample, Z, "state_code", stats).agg(F.avg("s").alias("e"), F.count(F.lit(1)).alias("n")).first()
+    return spark.createDataFrame([(r["e"], r["n"])], "silhouette_estimate double, n_sampled bigint")
 
 
 # ---- PCA ------------------------------------------------------------------
