@@ -72,30 +72,31 @@ def _cluster_stats_vector(df: DataFrame, xs: Sequence[str], cluster_col: str) ->
 
 
 def _stage_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
-                      stats: Sequence[ClusterStats]) -> DataFrame:
+                      stats: Sequence[ClusterStats], prefix: str = "") -> DataFrame:
     """Append a, b and s in three projections: the per-cluster distances,
     then a and b, then s.  Each stage refers to the previous one's columns,
     so the optimizer keeps every distance computed once per row instead of
     copying the expression trees into each use."""
     xcols = [F.col(x) for x in xs]
     own = F.col(cluster_col)
-    dist = {f"_d{i}": sq_distance(xcols, st.mean) + F.lit(st.var_sum) for i, st in enumerate(stats)}
+    dist = {f"_{prefix}d{i}": sq_distance(xcols, st.mean) + F.lit(st.var_sum) for i, st in enumerate(stats)}
     out = df.withColumns(dist)
     a = n_own = None
     b_terms = []
     for i, st in enumerate(stats):
-        d = F.col(f"_d{i}")
+        d = F.col(f"_{prefix}d{i}")
         hit = own == F.lit(st.cluster)
         a_c = d * F.lit(st.n / (st.n - 1)) if st.n > 1 else F.lit(0.0)
         a = F.when(hit, a_c) if a is None else a.when(hit, a_c)
         n_own = F.when(hit, F.lit(st.n)) if n_own is None else n_own.when(hit, F.lit(st.n))
         b_terms.append(F.when(~hit, d))
     b = F.least(*b_terms) if len(b_terms) > 1 else b_terms[0]
-    out = out.withColumns({"a": a, "b": b, "_n_own": n_own}).drop(*dist)
-    top = F.greatest(F.col("a"), F.col("b"))
-    s = (F.when(F.col("_n_own") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / top))
-    return out.withColumn("s", s).drop("_n_own")
+    ca, cb, cn = f"{prefix}a", f"{prefix}b", f"_{prefix}n_own"
+    out = out.withColumns({ca: a, cb: b, cn: n_own}).drop(*dist)
+    top = F.greatest(F.col(ca), F.col(cb))
+    s = (F.when(F.col(cn) <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0))
+         .otherwise((F.col(cb) - F.col(ca)) / top))
+    return out.withColumn(f"{prefix}s", s).drop(cn)
 
 
 # Beyond this many clusters x dimensions the per-row distances are evaluated
@@ -112,27 +113,31 @@ def stats_array(stats: Sequence[ClusterStats]) -> Column:
 
 
 def array_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str, stats_col: Column,
-                     n_clusters: Column | None = None) -> DataFrame:
+                     n_clusters: Column | None = None, prefix: str = "") -> DataFrame:
     """a, b, s with array functions, against a column holding the cluster
     statistics (a literal, or one joined in per group)."""
-    out = df.withColumn("_x", F.array(*[F.col(x).cast("double") for x in xs])).withColumn("_stats", stats_col)
-    dist = "(aggregate(zip_with(_x, s.m, (p, q) -> (p - q) * (p - q)), 0D, (t, u) -> t + u) + s.v)"
+    x, st = f"_{prefix}x", f"_{prefix}stats"
+    ca, cb, cn = f"{prefix}a", f"{prefix}b", f"_{prefix}n_own"
+    out = df.withColumn(x, F.array(*[F.col(c).cast("double") for c in xs])).withColumn(st, stats_col)
+    dist = f"(aggregate(zip_with({x}, s.m, (p, q) -> (p - q) * (p - q)), 0D, (t, u) -> t + u) + s.v)"
     own = f"`{cluster_col}`"
-    out = (out.withColumn("a", F.expr(f"aggregate(filter(_stats, s -> s.cl = {own}), 0D, "
-                                      f"(acc, s) -> CASE WHEN s.n > 1 THEN {dist} * s.n / (s.n - 1) ELSE 0D END)"))
-           .withColumn("b", F.expr(f"array_min(transform(filter(_stats, s -> s.cl != {own}), s -> {dist}))"))
-           .withColumn("_n_own", F.expr(f"filter(_stats, s -> s.cl = {own})[0].n")))
-    top = F.greatest("a", "b")
-    s = F.when(F.col("_n_own") <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / top)
+    out = (out.withColumn(ca, F.expr(f"aggregate(filter({st}, s -> s.cl = {own}), 0D, "
+                                     f"(acc, s) -> CASE WHEN s.n > 1 THEN {dist} * s.n / (s.n - 1) ELSE 0D END)"))
+           .withColumn(cb, F.expr(f"array_min(transform(filter({st}, s -> s.cl != {own}), s -> {dist}))"))
+           .withColumn(cn, F.expr(f"filter({st}, s -> s.cl = {own})[0].n")))
+    top = F.greatest(ca, cb)
+    s = F.when(F.col(cn) <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((F.col(cb) - F.col(ca)) / top)
     if n_clusters is not None:
         s = F.when(n_clusters < 2, F.lit(None).cast("double")).otherwise(s)
-    return out.withColumn("s", s).drop("_x", "_stats", "_n_own")
+    return out.withColumn(f"{prefix}s", s).drop(x, st, cn)
 
 
-def score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequence[ClusterStats]) -> DataFrame:
+def score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequence[ClusterStats],
+               prefix: str = "") -> DataFrame:
+    """Append <prefix>a, <prefix>b and <prefix>s against fixed statistics."""
     if len(stats) * len(xs) > UNROLL_MAX_TERMS:
-        return array_silhouette(df, xs, cluster_col, stats_array(stats))
-    return _stage_silhouette(df, xs, cluster_col, stats)
+        return array_silhouette(df, xs, cluster_col, stats_array(stats), prefix=prefix)
+    return _stage_silhouette(df, xs, cluster_col, stats, prefix)
 
 
 def with_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
@@ -164,3 +169,45 @@ def silhouette_score(df: DataFrame, xs: Sequence[str], cluster_col: str,
     scored = score_rows(df.filter(F.col(cluster_col).isNotNull()), xs, cluster_col, stats)
     value = scored.agg(F.avg("s")).first()[0]
     return SilhouetteScore(float(value), n, len(stats))
+
+
+def cluster_stats_multi(df: DataFrame, spaces: dict[str, Sequence[str]], cluster_col: str) -> dict[str, list[ClusterStats]]:
+    """Statistics of several feature spaces of one labelling; narrow spaces
+    share a single grouped aggregate."""
+    total = sum(len(xs) for xs in spaces.values())
+    if total > 16:
+        return {name: cluster_stats(df, xs, cluster_col) for name, xs in spaces.items()}
+    cols = [x for xs in spaces.values() for x in xs]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, x in enumerate(cols):
+        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+    rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs)
+            .limit(MAX_CLUSTERS + 1).collect())
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    out, start = {}, 0
+    for name, xs in spaces.items():
+        idx = range(start, start + len(xs))
+        out[name] = [ClusterStats(r[cluster_col], int(r["n"]), tuple(float(r[f"m{i}"]) for i in idx),
+                                  float(sum(r[f"v{i}"] for i in idx))) for r in rows]
+        start += len(xs)
+    return out
+
+
+def silhouette_scores(df: DataFrame, spaces: dict[str, Sequence[str]], cluster_col: str,
+                      allow_single: bool = False) -> dict[str, SilhouetteScore]:
+    """Mean silhouette of one labelling in several feature spaces: one
+    statistics aggregate and one scoring pass for all of them."""
+    labelled = df.filter(F.col(cluster_col).isNotNull())
+    stats = cluster_stats_multi(labelled, spaces, cluster_col)
+    any_stats = next(iter(stats.values()))
+    n = sum(st.n for st in any_stats)
+    if len(any_stats) < 2:
+        if allow_single:
+            return {name: SilhouetteScore(None, n, len(any_stats)) for name in spaces}
+        raise ValueError("silhouette needs at least two clusters")
+    scored = labelled
+    for i, (name, xs) in enumerate(spaces.items()):
+        scored = score_rows(scored, xs, cluster_col, stats[name], prefix=f"sp{i}_")
+    r = scored.agg(*[F.avg(f"sp{i}_s").alias(f"s{i}") for i in range(len(spaces))]).first()
+    return {name: SilhouetteScore(float(r[f"s{i}"]), n, len(any_stats)) for i, name in enumerate(spaces)}

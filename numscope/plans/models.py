@@ -3,7 +3,6 @@ rates with them, and fitting one model per province."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from numscope.operators.models import (
     SAVED_MODELS_SCHEMA, broadcast_if_small, default_model_id, latest_per_group, load_model,
     model_check, models_frame, score_with_joined_model,
 )
-from numscope.operators.silhouette import silhouette_score
+from numscope.operators.silhouette import silhouette_scores
 from numscope.plans.common import current_valid, new_id, write_table
 from numscope.session import run_folder
 from numscope.sources.tables import read_table
@@ -95,14 +94,9 @@ def saved_model_silhouette(spark: SparkSession, data_dir: str, model_id: int | N
     scored, m = _scored(spark, data_dir, model_id)
     lab = scored.select("cluster", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES],
                         *[f"z_{j}" for j in range(len(m.features))])
-    lab.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = []
-        for space, xs in (("raw", [f"r_{f}" for f in FEATURES]), ("scaled", [f"z_{j}" for j in range(len(m.features))])):
-            sc = silhouette_score(lab, xs, "cluster", allow_single=True)
-            rows.append((space, sc.n_clusters, sc.silhouette))
-    finally:
-        lab.unpersist()
+    res = silhouette_scores(lab, {"raw": [f"r_{f}" for f in FEATURES],
+                                  "scaled": [f"z_{j}" for j in range(len(m.features))]}, "cluster", allow_single=True)
+    rows = [(space, sc.n_clusters, sc.silhouette) for space, sc in res.items()]
     return spark.createDataFrame(rows, "space string, n_clusters int, silhouette double")
 
 

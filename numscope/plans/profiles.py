@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from numscope.operators.clustering import cluster_summary, fit_kmeans
 from numscope.operators.decomposition import fit_pca
 from numscope.operators.features import array_to_columns, fit_scaler
-from numscope.operators.silhouette import silhouette_score
+from numscope.operators.silhouette import silhouette_scores
 from numscope.sources.tables import read_table, spread
 
 PROFILE = ["n_orders", "total_spend", "avg_price", "max_price"]
@@ -115,10 +115,8 @@ def embedding_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         sc = fit_scaler(rows, cols)
         lab = rows.select("label", *cols, *sc.z_columns())
-        out = []
-        for space, xs in (("raw", cols), ("scaled", [f"z_{c}" for c in cols])):
-            res = silhouette_score(lab, xs, "label")
-            out.append((space, res.n_clusters, res.silhouette))
+        res = silhouette_scores(lab, {"raw": cols, "scaled": [f"z_{c}" for c in cols]}, "label")
+        out = [(space, r.n_clusters, r.silhouette) for space, r in res.items()]
     finally:
         rows.unpersist()
     return spark.createDataFrame(out, "space string, n_clusters int, silhouette double")
@@ -141,7 +139,7 @@ def complete_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
 
 def profile_vectors_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     rows, cols = complete_profiles(spark, data_dir)
-    rows = rows.select(*cols)
+    rows = spread(rows.select(*cols))
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_kmeans(rows, cols, k=k, seed=1)

@@ -20,7 +20,7 @@ from numscope.operators.features import (
     assemble_long, fit_scaler, group_scaler_stats, long_stats_frame, select_features,
     standardize_by_group,
 )
-from numscope.operators.silhouette import silhouette_score, with_silhouette
+from numscope.operators.silhouette import silhouette_score, silhouette_scores, with_silhouette
 from numscope.plans.common import (
     append_run, current_valid, entries_frame, hash_fraction, kmeans_run_entries,
     pca_run_entries, rates, write_table,
@@ -286,14 +286,8 @@ def _state_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the state_code labelling, raw and scaled."""
     lab, raw = _state_labelled(spark, data_dir)
-    lab.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = []
-        for space, xs in (("raw", raw), ("scaled", Z)):
-            sc = silhouette_score(lab, xs, "state_code")
-            rows.append((space, sc.n_rows, sc.n_clusters, sc.silhouette))
-    finally:
-        lab.unpersist()
+    res = silhouette_scores(lab, {"raw": raw, "scaled": Z}, "state_code")
+    rows = [(space, sc.n_rows, sc.n_clusters, sc.silhouette) for space, sc in res.items()]
     return spark.createDataFrame(rows, "space string, n_rows bigint, n_clusters int, silhouette double")
 
 
@@ -464,8 +458,8 @@ def compare_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tu
             lab.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 summ = cluster_summary(lab, Z).agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("cost")).first()
-                raw = silhouette_score(lab, FEATURES, "cluster", allow_single=True).silhouette
-                scaled = silhouette_score(lab, Z, "cluster", allow_single=True).silhouette
+                both = silhouette_scores(lab, {"raw": FEATURES, "scaled": Z}, "cluster", allow_single=True)
+                raw, scaled = both["raw"].silhouette, both["scaled"].silhouette
             finally:
                 lab.unpersist()
             rows.append((k, int(summ["n"]), float(summ["cost"]), raw, scaled))

@@ -12,7 +12,6 @@ into a snapshot when it grows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from numscope.session import run_folder
 from numscope.sources.rates import current_rates

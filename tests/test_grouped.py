@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from numscope.operators.grouped import grouped_kmeans
 import numscope.operators.grouped as grouped

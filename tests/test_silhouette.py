@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import numscope.operators.silhouette as sil
 from numscope.operators.grouped import grouped_silhouette
