@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from numscope.functions.vectors import array_nearest, array_sq_distance
+from numscope.functions.vectors import array_sq_distance
 from numscope.operators.decomposition import canonical_sign
 from numscope.operators.silhouette import array_silhouette
 from numscope.session import ensure_checkpoint_dir
@@ -41,17 +41,133 @@ def _uniform(keys: Sequence[str], seed: int, salt: int) -> F.Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-def _as_arrays(centres: DataFrame, group: Sequence[str], order: str = "idx") -> DataFrame:
-    """group..., _cs: the group's centres as an array, sorted by ``order``."""
-    return (centres.groupBy(*group)
-            .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), F.col("c").alias("c")))).alias("_s"))
-            .select(*group, F.transform("_s", lambda s: s["c"]).alias("_cs")))
+# Centre tables up to this many rows (groups x k) are brought to the Spark
+# driver between iterations and broadcast back; larger ones stay a
+# checkpointed DataFrame joined by shuffle.
+SMALL_CENTRES = 100_000
 
 
-# When groups x k x d stays below this, centres travel to the executors as a
-# literal map (one job per iteration, nothing checkpointed); beyond it they
-# stay a DataFrame joined to the rows and checkpointed every iteration.
-LITERAL_MAX_VALUES = 50_000
+def _wide(centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """One row per group with its centres as columns _c0.._c<k-1> (arrays;
+    null where the group has fewer centres)."""
+    return centres.groupBy(*group).agg(*[F.max(F.when(F.col("idx") == i, F.col("c"))).alias(f"_c{i}") for i in range(k)])
+
+
+def _distances(zs: Sequence[str], k: int) -> list[F.Column]:
+    """Squared distance from the row to each joined centre column; the
+    expression size depends on k and d only, not on the number of groups."""
+    out = []
+    for i in range(k):
+        d = None
+        for j, z in enumerate(zs):
+            t = (F.col(z) - F.col(f"_c{i}")[j]) * (F.col(z) - F.col(f"_c{i}")[j])
+            d = t if d is None else d + t
+        out.append(d)
+    return out
+
+
+def _assign(data: DataFrame, source, group: Sequence[str], zs: Sequence[str], k: int) -> DataFrame:
+    """Append _i (nearest centre, lowest index on a tie) and _sq.  ``source``
+    is a wide centres DataFrame to join, or a :class:`_Centres`."""
+    j = source.attach(data, k) if isinstance(source, _Centres) else data.join(source, list(group))
+    ds = {f"_d{i}": d for i, d in enumerate(_distances(zs, k))}
+    j = j.withColumns(ds)
+    best = F.least(*[F.col(c) for c in ds]) if k > 1 else F.col("_d0")
+    idx = None
+    for i, c in enumerate(ds):
+        idx = F.when(F.col(c) == best, F.lit(i)) if idx is None else idx.when(F.col(c) == best, F.lit(i))
+    return j.withColumn("_sq", best).withColumn("_i", idx).drop(*ds, *[f"_c{i}" for i in range(k)])
+
+
+# Up to this many groups, driver-held centres are inlined as a literal map
+# (no join at all); beyond it they are broadcast as a table.
+MAP_MAX_GROUPS = 256
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"CAST({v} AS BIGINT)"
+    return repr(v)
+
+
+class _Centres:
+    """The current centres of every group: a dict on the Spark driver when
+    small, else a checkpointed DataFrame (group..., idx, c)."""
+
+    def __init__(self, spark, group, key_schema, small: bool):
+        self.spark, self.group, self.key_schema, self.small = spark, list(group), key_schema, small
+        self.rows: dict = {}
+        self.frame: DataFrame | None = None
+
+    def set(self, df: DataFrame | None = None, rows=None) -> None:
+        if self.small:
+            self.rows = {}
+            for r in (rows if rows is not None else df.collect()):
+                self.rows.setdefault(tuple(r[g] for g in self.group), {})[int(r["idx"])] = list(r["c"])
+        else:
+            self.frame = df.checkpoint()
+
+    def as_frame(self) -> DataFrame:
+        if not self.small:
+            return self.frame
+        flat = [(*key, i, c) for key, cs in self.rows.items() for i, c in cs.items()]
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.key_schema)
+        return self.spark.createDataFrame(flat, f"{fields}, idx int, c array<double>")
+
+    def wide(self, k: int) -> DataFrame:
+        w = _wide(self.as_frame(), self.group, k)
+        return F.broadcast(w) if self.small else w
+
+    def attach(self, df: DataFrame, k: int) -> DataFrame:
+        """``df`` with its group's centres as columns _c0.._c<k-1>."""
+        if not (self.small and len(self.group) == 1 and len(self.rows) <= MAP_MAX_GROUPS):
+            return df.join(self.wide(k), self.group)
+        key_type = self.key_schema[0].dataType.simpleString()
+
+        def arr(c):
+            return "array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in c) + ")"
+
+        items = [f"CAST({_sql_literal(key[0])} AS {key_type}), array({', '.join(arr(cs[i]) for i in sorted(cs))})"
+                 for key, cs in self.rows.items()]
+        centres = F.try_element_at(F.expr("map(" + ", ".join(items) + ")"), F.col(self.group[0]))
+        out = df.withColumn("_cs", centres)
+        return out.withColumns({f"_c{i}": F.try_element_at("_cs", F.lit(i + 1)) for i in range(k)}).drop("_cs")
+
+
+def _lloyd_step(data: DataFrame, cents: _Centres, group, zs, k: int) -> float:
+    """One assignment-and-update pass; returns the largest squared centre
+    move (infinite when a centre lost all its members)."""
+    d = len(zs)
+    lab = _assign(data, cents, group, zs, k)
+    means = (lab.groupBy(*group, F.col("_i").alias("from_idx"))
+             .agg(*[F.avg(z).alias(f"_m{t}") for t, z in enumerate(zs)])
+             .select(*group, "from_idx", F.array(*[F.col(f"_m{t}") for t in range(d)]).alias("c")))
+    if cents.small:
+        old = cents.rows
+        fresh: dict = {}
+        moved, seen = 0.0, 0
+        for r in means.collect():
+            key = tuple(r[g] for g in group)
+            prev = old.get(key, {}).get(int(r["from_idx"]))
+            moved = max(moved, float("inf") if prev is None else sum((a - b) ** 2 for a, b in zip(r["c"], prev)))
+            fresh.setdefault(key, []).append((int(r["from_idx"]), list(r["c"])))
+            seen += 1
+        if seen != sum(len(v) for v in old.values()):
+            moved = float("inf")
+        cents.rows = {key: {i: c for i, (_, c) in enumerate(sorted(v, key=lambda t: t[0]))} for key, v in fresh.items()}
+        return moved
+    w = Window.partitionBy(*group).orderBy("from_idx")
+    new = means.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).checkpoint()
+    old = cents.frame.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
+    moved = (new.join(old, group + ["from_idx"], "full_outer")
+             .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
+                        .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
+    cents.frame = new.drop("from_idx")
+    return float("inf") if moved is None else moved
 
 
 def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str],
@@ -66,118 +182,48 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
     one)."""
     if k < 2:
         raise ValueError("k-means needs k >= 2")
+    spark = df.sparkSession
     group = list(group)
-    data = df.withColumn("_p", F.array(*[F.col(z).cast("double") for z in zs]))
+    data = df.select(*group, *keys, *[F.col(z).cast("double").alias(z) for z in zs])
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = data.groupBy(*group).agg(F.min_by("_p", _uniform(keys, seed, 0)).alias("c"))
-        n_groups = first.count()
-        if len(group) == 1 and n_groups * k * len(zs) <= LITERAL_MAX_VALUES:
-            centres = _fit_literal(data, group[0], keys, first, k, seed, max_iter, tol)
+        first = (data.groupBy(*group).agg(F.min_by(F.array(*[F.col(z) for z in zs]), _uniform(keys, seed, 0)).alias("c"))
+                 .withColumn("idx", F.lit(0)))
+        limit = SMALL_CENTRES // k
+        seeds = first.limit(limit + 1).collect()
+        small = len(seeds) <= limit
+        if not small:
+            ensure_checkpoint_dir(spark)
+        key_schema = [data.schema[g] for g in group]
+        cents = _Centres(spark, group, key_schema, small)
+        if small:
+            cents.set(rows=seeds)
+        else:
+            cents.set(first)
+        for j in range(1, k):
+            lab = _assign(data, cents, group, zs, k)
+            race = -F.log(_uniform(keys, seed, j)) / F.col("_sq")
+            pick = (lab.filter(F.col("_sq") > 0).groupBy(*group)
+                    .agg(F.min_by(F.array(*[F.col(z) for z in zs]), race).alias("c")).withColumn("idx", F.lit(j)))
+            cents.set(cents.as_frame().unionByName(pick))
+        for _ in range(max_iter):
+            if _lloyd_step(data, cents, group, zs, k) <= tol * tol:
+                break
+        if small:
+            cents.rows = {key: {i: c for i, c in enumerate(sorted(cs.values()))} for key, cs in cents.rows.items()}
+            final = cents.as_frame()
+            source = cents
         else:
-            centres = _fit_frames(data, group, keys, first, k, seed, max_iter, tol)
+            ranked = cents.frame.withColumn(
+                "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
+            final = ranked.select(*group, F.col("cluster").alias("idx"), "c").checkpoint()
+            source = _wide(final, group, k)
     finally:
         data.unpersist()
-    ranked = centres.withColumn(
-        "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
-    cur = _as_arrays(ranked, group, order="cluster")
-    labelled = (df.withColumn("_p", F.array(*[F.col(z).cast("double") for z in zs]))
-                .join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
-                .withColumn("cluster", F.col("_near.idx").cast("int"))
-                .withColumn("distance", F.sqrt(F.col("_near.sq")))
-                .drop("_p", "_cs", "_near"))
-    return labelled, ranked.select(*group, "cluster", F.col("c").alias("center"))
-
-
-def _sql_literal(v) -> str:
-    if isinstance(v, str):
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"CAST({v} AS BIGINT)"
-    return repr(v)
-
-
-def _lit_centres(groups: dict, key_type) -> F.Column:
-    """A literal map from group key to its centres (array<array<double>>),
-    written as one SQL expression so it costs a single parse."""
-    def arr(c):
-        return "array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in c) + ")"
-    items = [f"CAST({_sql_literal(g)} AS {key_type.simpleString()}), array({', '.join(arr(c) for c in cs)})"
-             for g, cs in groups.items()]
-    return F.expr("map(" + ", ".join(items) + ")")
-
-
-def _fit_literal(data: DataFrame, g: str, keys, first: DataFrame, k, seed, max_iter, tol) -> DataFrame:
-    """Lloyd iterations with the centres held on the Spark driver (their
-    total size was checked against LITERAL_MAX_VALUES)."""
-    spark = data.sparkSession
-    key_type = data.schema[g].dataType
-    cents = {r[g]: [list(r["c"])] for r in first.collect()}
-    for j in range(1, k):
-        cur = _lit_centres(cents, key_type)
-        d2 = F.expr(f"array_min(transform(_cs, c -> {array_sq_distance('_p', 'c')}))")
-        race = -F.log(_uniform(keys, seed, j)) / F.col("_d2")
-        picks = (data.withColumn("_cs", F.element_at(cur, F.col(g))).withColumn("_d2", d2)
-                 .filter(F.col("_d2") > 0).groupBy(g).agg(F.min_by("_p", race).alias("c")).collect())
-        for r in picks:
-            cents[r[g]].append(list(r["c"]))
-    d = len(next(iter(cents.values()))[0])
-    for _ in range(max_iter):
-        cur = _lit_centres(cents, key_type)
-        lab = data.withColumn("_cs", F.element_at(cur, F.col(g))).withColumn("_near", array_nearest("_p", "_cs"))
-        rows = (lab.groupBy(g, F.col("_near.idx").alias("i"))
-                .agg(*[F.avg(F.col("_p")[t]).alias(f"_m{t}") for t in range(d)]).collect())
-        new: dict = {}
-        for r in sorted(rows, key=lambda r: (str(r[g]), r["i"])):
-            new.setdefault(r[g], []).append((r["i"], [float(r[f"_m{t}"]) for t in range(d)]))
-        moved = 0.0
-        for key, old in cents.items():
-            got = new.get(key, [])
-            if len(got) != len(old):
-                moved = float("inf")
-            for i, c in got:
-                moved = max(moved, sum((a - b) ** 2 for a, b in zip(c, old[i])))
-        cents = {key: [c for _, c in v] for key, v in new.items()}
-        if moved <= tol * tol:
-            break
-    rows = [(key, i, c) for key, cs in cents.items() for i, c in enumerate(cs)]
-    schema = f"{g} {key_type.simpleString()}, idx int, c array<double>"
-    return spark.createDataFrame(rows, schema)
-
-
-def _fit_frames(data: DataFrame, group, keys, first: DataFrame, k, seed, max_iter, tol) -> DataFrame:
-    """Lloyd iterations with the centres kept as a checkpointed DataFrame,
-    for any number of groups."""
-    ensure_checkpoint_dir(data.sparkSession)
-    centres = first.withColumn("idx", F.lit(0)).checkpoint()
-    for j in range(1, k):
-        cur = _as_arrays(centres, group)
-        d2 = F.expr(f"array_min(transform(_cs, c -> {array_sq_distance('_p', 'c')}))")
-        race = -F.log(_uniform(keys, seed, j)) / F.col("_d2")
-        pick = (data.join(cur, group).withColumn("_d2", d2).filter(F.col("_d2") > 0)
-                .groupBy(*group).agg(F.min_by("_p", race).alias("c")).withColumn("idx", F.lit(j)))
-        centres = centres.unionByName(pick).checkpoint()
-    d = len(data.select("_p").first()[0])
-    for _ in range(max_iter):
-        cur = _as_arrays(centres, group)
-        lab = data.join(cur, group).withColumn("_near", array_nearest("_p", "_cs"))
-        w = Window.partitionBy(*group).orderBy("from_idx")
-        new = (lab.groupBy(*group, F.col("_near.idx").alias("from_idx"))
-               .agg(*[F.avg(F.col("_p")[i]).alias(f"_m{i}") for i in range(d)])
-               .select(*group, "from_idx", F.array(*[F.col(f"_m{i}") for i in range(d)]).alias("c"))
-               .withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-               .checkpoint())
-        old = centres.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
-        # Largest squared move; a centre that lost all members counts as unconverged.
-        moved = (new.join(old, group + ["from_idx"], "full_outer")
-                 .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
-                            .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
-        centres = new.drop("from_idx")
-        if moved is not None and moved <= tol * tol:
-            break
-    return centres
+    labelled = (_assign(df, source, group, zs, k).withColumnRenamed("_i", "cluster")
+                .withColumn("cluster", F.col("cluster").cast("int"))
+                .withColumn("distance", F.sqrt("_sq")).drop("_sq"))
+    return labelled, final.select(*group, F.col("idx").alias("cluster"), F.col("c").alias("center"))
 
 
 def grouped_moments(df: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -39,15 +39,15 @@ def check(labelled, centres):
     assert flat == {0}
 
 
-def test_literal_path(spark):
+def test_driver_held_centres(spark):
     df = skewed(spark)
     labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
     check(labelled, centres)
     assert labelled.count() == df.count()
 
 
-def test_frame_path(spark, monkeypatch):
-    monkeypatch.setattr(grouped, "LITERAL_MAX_VALUES", 0)
+def test_checkpointed_centres(spark, monkeypatch):
+    monkeypatch.setattr(grouped, "SMALL_CENTRES", 0)
     df = skewed(spark)
     labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
     check(labelled, centres)
@@ -59,3 +59,10 @@ def test_per_state_models_are_saved(spark, sf0001, scratch):
     saved = models.save_fitted_model(spark, sf0001, out_dir=scratch).collect()
     assert {r.state_code for r in saved} == {r.state_code for r in out.select("state_code").distinct().collect()}
     assert all(r.k == 2 and list(r.features) == ["murder", "assault", "urban_pop", "rape"] for r in saved)
+
+
+def test_broadcast_centres(spark, monkeypatch):
+    monkeypatch.setattr(grouped, "MAP_MAX_GROUPS", 0)
+    df = skewed(spark)
+    labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
+    check(labelled, centres)
