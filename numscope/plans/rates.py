@@ -285,20 +285,32 @@ def _state_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the state_code labelling, raw and scaled."""
-    lab, raw = _state_labelled(spark, data_dir)
-    res = silhouette_scores(lab, {"raw": raw, "scaled": Z}, "state_code")
-    rows = [(space, sc.n_rows, sc.n_clusters, sc.silhouette) for space, sc in res.items()]
+    c = current_valid(spark, data_dir).select(*KEY, "state_code", *FEATURES)
+    c.persist(StorageLevel.MEMORY_AND_DISK)  # scaler, statistics and scoring passes
+    try:
+        sc = fit_scaler(c, FEATURES)
+        lab = c.select("state_code", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES], *sc.z_columns())
+        res = silhouette_scores(lab, {"raw": [f"r_{f}" for f in FEATURES], "scaled": Z}, "state_code")
+    finally:
+        c.unpersist()
+    rows = [(space, r.n_rows, r.n_clusters, r.silhouette) for space, r in res.items()]
     return spark.createDataFrame(rows, "space string, n_rows bigint, n_clusters int, silhouette double")
 
 
 def silhouette_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette per province, raw and scaled, scored in one pass."""
+    from numscope.operators.silhouette import cluster_stats_multi, score_rows
+
     lab, raw = _state_labelled(spark, data_dir)
-    parts = []
-    for space, xs in (("raw", raw), ("scaled", Z)):
-        scored = with_silhouette(lab, xs, "state_code")
-        parts.append(scored.groupBy("state_code").agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("silhouette"))
-                     .select(F.lit(space).alias("space"), "state_code", "n", "silhouette"))
-    return parts[0].unionByName(parts[1])
+    spaces = {"raw": raw, "scaled": Z}
+    stats = cluster_stats_multi(lab, spaces, "state_code")
+    scored = lab
+    for name, xs in spaces.items():
+        scored = score_rows(scored, xs, "state_code", stats[name], prefix=f"{name}_")
+    per = scored.groupBy("state_code").agg(F.count(F.lit(1)).alias("n"),
+                                           *[F.avg(f"{name}_s").alias(name) for name in spaces])
+    pairs = F.array(*[F.struct(F.lit(name).alias("space"), F.col(name).alias("silhouette")) for name in spaces])
+    return per.select("state_code", "n", F.inline(pairs)).select("space", "state_code", "n", "silhouette")
 
 
 def silhouette_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
