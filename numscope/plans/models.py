@@ -206,3 +206,25 @@ def save_fitted_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def pca_per_state(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     c = current_valid(spark, data_dir).select("state_code", *FEATURES)
     return grouped_pca(c, ["state_code"], FEATURES, k=k)
+
+
+def cluster_drift_by_year(spark: SparkSession, data_dir: str, model_id: int | None = None, seed: int = 1) -> DataFrame:
+    """How far the segments of each year have moved from a saved k-means
+    model: every year of C is scaled with the model's statistics and
+    clustered on its own (all years in the same distributed passes) with the
+    model's k; each yearly centre is matched to its nearest saved centre.
+
+    Columns: year, cluster (yearly, numbered by centre order), n rows,
+    saved_cluster (nearest saved centre) and drift (distance to it)."""
+    from numscope.functions.vectors import nearest_center
+
+    m = _model(spark, data_dir, "kmeans", model_id)
+    zcols = [f"z_{j}" for j in range(len(m.features))]
+    c = current_valid(spark, data_dir).select("year", *KEY[:1], *[F.col(f) for f in FEATURES])
+    scaled = c.select("year", "district_id", *m.z_columns())
+    labelled, centres = grouped_kmeans(scaled, ["year"], ["district_id"], zcols, k=m.k, seed=seed)
+    sizes = labelled.groupBy("year", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    coords = [F.col("center")[j] for j in range(len(zcols))]
+    idx, sq = nearest_center(coords, m.vectors)
+    matched = centres.select("year", "cluster", idx.cast("int").alias("saved_cluster"), F.sqrt(sq).alias("drift"))
+    return sizes.join(matched, ["year", "cluster"]).select("year", "cluster", "n", "saved_cluster", "drift")
