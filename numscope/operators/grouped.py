@@ -79,21 +79,6 @@ def _assign(data: DataFrame, source, group: Sequence[str], zs: Sequence[str], k:
     return j.withColumn("_sq", best).withColumn("_i", idx).drop(*ds, *[f"_c{i}" for i in range(k)])
 
 
-# Up to this many groups, driver-held centres are inlined as a literal map
-# (no join at all); beyond it they are broadcast as a table.
-MAP_MAX_GROUPS = 256
-
-
-def _sql_literal(v) -> str:
-    if isinstance(v, str):
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, int):
-        return f"CAST({v} AS BIGINT)"
-    return repr(v)
-
-
 class _Centres:
     """The current centres of every group: a dict on the Spark driver when
     small, else a checkpointed DataFrame (group..., idx, c)."""
@@ -123,19 +108,10 @@ class _Centres:
         return F.broadcast(w) if self.small else w
 
     def attach(self, df: DataFrame, k: int) -> DataFrame:
-        """``df`` with its group's centres as columns _c0.._c<k-1>."""
-        if not (self.small and len(self.group) == 1 and len(self.rows) <= MAP_MAX_GROUPS):
-            return df.join(self.wide(k), self.group)
-        key_type = self.key_schema[0].dataType.simpleString()
-
-        def arr(c):
-            return "array(" + ", ".join(f"CAST({float(x)!r} AS DOUBLE)" for x in c) + ")"
-
-        items = [f"CAST({_sql_literal(key[0])} AS {key_type}), array({', '.join(arr(cs[i]) for i in sorted(cs))})"
-                 for key, cs in self.rows.items()]
-        centres = F.try_element_at(F.expr("map(" + ", ".join(items) + ")"), F.col(self.group[0]))
-        out = df.withColumn("_cs", centres)
-        return out.withColumns({f"_c{i}": F.try_element_at("_cs", F.lit(i + 1)) for i in range(k)}).drop("_cs")
+        """``df`` with its group's centres as columns _c0.._c<k-1>.  The
+        centres are data, not literals, so the generated code of every
+        iteration is the same and compiles once."""
+        return df.join(self.wide(k), self.group)
 
 
 def _lloyd_step(data: DataFrame, cents: _Centres, group, zs, k: int) -> float:

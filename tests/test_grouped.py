@@ -60,9 +60,3 @@ def test_per_state_models_are_saved(spark, sf0001, scratch):
     assert {r.state_code for r in saved} == {r.state_code for r in out.select("state_code").distinct().collect()}
     assert all(r.k == 2 and list(r.features) == ["murder", "assault", "urban_pop", "rape"] for r in saved)
 
-
-def test_broadcast_centres(spark, monkeypatch):
-    monkeypatch.setattr(grouped, "MAP_MAX_GROUPS", 0)
-    df = skewed(spark)
-    labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
-    check(labelled, centres)
