@@ -133,3 +133,37 @@ def centers_long(summary: DataFrame, features: Sequence[str], cluster_col: str =
     pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"c{i}").alias("center"))
                       for i, f in enumerate(features)])
     return summary.select(cluster_col, F.inline(pairs))
+
+
+class ScaledVectors:
+    """Standardised feature vectors shared by several k-means fits (a sweep
+    over k, other seeds or partitionings): the scaler is fitted once.  The
+    vectors are left uncached on purpose - MLlib then caches its own
+    deserialized copy per fit, which its iterations read far faster than
+    cached rows."""
+
+    def __init__(self, df: DataFrame, scaler: Scaler, partitions: int | None = None):
+        from pyspark.ml.feature import VectorAssembler
+
+        self.scaler = scaler
+        z = df.select(*[scaler.z(j).alias(f"_z{j}") for j in range(len(scaler.features))])
+        if partitions:
+            z = z.repartition(partitions)
+        self.data = VectorAssembler(inputCols=[f"_z{j}" for j in range(len(scaler.features))],
+                                    outputCol="scaled_features", handleInvalid="error").transform(z).select("scaled_features")
+
+    def fit(self, k: int, seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
+            init_mode: str = "k-means||", init_steps: int = 2) -> KMeansFit:
+        if k < 2:
+            raise ValueError("k-means needs k >= 2")
+        km = KMeans(featuresCol="scaled_features", predictionCol="prediction", k=k, seed=seed,
+                    maxIter=max_iter, tol=tol, initMode=init_mode, initSteps=init_steps).fit(self.data)
+        raw = [[float(v) for v in c] for c in km.clusterCenters()]
+        order = canonical_order(raw)
+        to_canon = [0] * len(raw)
+        for canon, i in enumerate(order):
+            to_canon[i] = canon
+        return KMeansFit(self.scaler, [raw[i] for i in order], None, to_canon)
+
+    def release(self) -> None:
+        """Nothing is held between fits; kept for symmetry with callers."""

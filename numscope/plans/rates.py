@@ -240,28 +240,36 @@ def kmeans_seed_stability(spark: SparkSession, data_dir: str, k: int = 2,
     first by cost, cluster sizes, largest centre shift and the share of rows
     given the same cluster.  All labellings are computed in one pass, since
     every model is a literal expression."""
+    import numpy as np
+
+    from numscope.functions.vectors import nearest_center
+    from numscope.operators.clustering import ScaledVectors
+
     c = current_valid(spark, data_dir).select(*KEY, *FEATURES)
     c.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        scaler = fit_scaler(c, FEATURES)
         fits = []
         for seed, parts in runs:
-            data = c if parts is None else c.repartition(parts)
-            fits.append((seed, parts, fit_kmeans(data, FEATURES, k=k, seed=seed)))
+            vectors = ScaledVectors(c, scaler, partitions=parts)
+            try:
+                fits.append((seed, parts, vectors.fit(k, seed=seed)))
+            finally:
+                vectors.release()
         base = fits[0][2]
-        zs = [base.scaler.z(j).alias(Z[j]) for j in range(len(FEATURES))]
-        scaled = c.select(*zs)
-        from numscope.functions.vectors import nearest_center
-        cols, rows = [], []
+        scaled = c.select(*[scaler.z(j).alias(Z[j]) for j in range(len(FEATURES))])
+        cols = []
         for i, (_, _, fit) in enumerate(fits):
             idx, sq = nearest_center([F.col(z) for z in Z], fit.centers)
             cols += [idx.alias(f"l{i}"), sq.alias(f"q{i}")]
         lab = scaled.select(*cols)
         aggs = []
-        for i, (_, _, fit) in enumerate(fits):
-            aggs += [F.sum(f"q{i}").alias(f"cost{i}"), F.avg((F.col(f"l{i}") == F.col("l0")).cast("double")).alias(f"agree{i}")]
+        for i in range(len(fits)):
+            aggs += [F.sum(f"q{i}").alias(f"cost{i}"),
+                     F.avg((F.col(f"l{i}") == F.col("l0")).cast("double")).alias(f"agree{i}")]
             aggs += [F.count_if(F.col(f"l{i}") == j).alias(f"n{i}_{j}") for j in range(k)]
         r = lab.agg(*aggs).first()
-        import numpy as np
+        rows = []
         for i, (seed, parts, fit) in enumerate(fits):
             shift = max(min(float(np.linalg.norm(np.array(a) - np.array(b))) for b in base.centers) for a in fit.centers)
             rows.append((seed, parts, fit.k, float(r[f"cost{i}"]), [int(r[f"n{i}_{j}"]) for j in range(k)],
@@ -442,15 +450,22 @@ def pca_on_sample(spark: SparkSession, data_dir: str, target_rows: int = 40000,
 def compare_fits(spark: SparkSession, data_dir: str, kmeans_ks: tuple[int, ...] = (2, 3, 4),
                  pca_ks: tuple[int, ...] = (1, 2)) -> DataFrame:
     """One long table of what each run records: raw-space silhouette per
-    k-means k, explained-variance ratio per kept PCA component."""
-    c = current_valid(spark, data_dir).select(*FEATURES)
+    k-means k, explained-variance ratio per kept PCA component.  C is
+    scaled once and shared by every fit."""
+    from numscope.operators.clustering import ScaledVectors
+
+    c = current_valid(spark, data_dir).select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
     c.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
-        for k in kmeans_ks:
-            fit = fit_kmeans(c, FEATURES, k=k, seed=1)
-            rows.append(("kmeans", k, "silhouette_score", raw_silhouette(fit.assign(c, z_prefix=None))))
         pfit = fit_pca(c, FEATURES, max(pca_ks))
+        vectors = ScaledVectors(c, pfit.scaler)
+        try:
+            for k in kmeans_ks:
+                fit = vectors.fit(k, seed=1)
+                rows.append(("kmeans", k, "silhouette_score", raw_silhouette(fit.assign(c, z_prefix=None))))
+        finally:
+            vectors.release()
         for k in pca_ks:
             rows += [("pca", k, f"pca_expl_var_{i}", pfit.ratios[i]) for i in range(k)]
     finally:
@@ -459,22 +474,29 @@ def compare_fits(spark: SparkSession, data_dir: str, kmeans_ks: tuple[int, ...]
 
 
 def compare_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
-    """Per k: clusters found, cost, and silhouette on raw and scaled features."""
+    """Per k: clusters found, cost, and silhouette on raw and scaled
+    features.  C is scaled once; each k is one MLlib fit on the shared
+    cached vectors, then one statistics and one scoring pass."""
+    from numscope.operators.clustering import ScaledVectors
+
     c = current_valid(spark, data_dir).select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
     c.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
-        for k in ks:
-            fit = fit_kmeans(c, FEATURES, k=k, seed=1)
-            lab = fit.assign(c)
-            lab.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                summ = cluster_summary(lab, Z).agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("cost")).first()
-                both = silhouette_scores(lab, {"raw": FEATURES, "scaled": Z}, "cluster", allow_single=True)
-                raw, scaled = both["raw"].silhouette, both["scaled"].silhouette
-            finally:
-                lab.unpersist()
-            rows.append((k, int(summ["n"]), float(summ["cost"]), raw, scaled))
+        vectors = ScaledVectors(c, fit_scaler(c, FEATURES))
+        try:
+            for k in ks:
+                fit = vectors.fit(k, seed=1)
+                lab = fit.assign(c)
+                lab.persist(StorageLevel.MEMORY_AND_DISK)  # summary, statistics and scoring passes
+                try:
+                    summ = cluster_summary(lab, Z).agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("cost")).first()
+                    both = silhouette_scores(lab, {"raw": FEATURES, "scaled": Z}, "cluster", allow_single=True)
+                finally:
+                    lab.unpersist()
+                rows.append((k, int(summ["n"]), float(summ["cost"]), both["raw"].silhouette, both["scaled"].silhouette))
+        finally:
+            vectors.release()
     finally:
         c.unpersist()
     return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette_raw double, silhouette_scaled double")
