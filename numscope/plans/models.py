@@ -102,9 +102,9 @@ def saved_model_silhouette(spark: SparkSession, data_dir: str, model_id: int | N
 
 def saved_model_outliers(spark: SparkSession, data_dir: str, model_id: int | None = None, top: int = 100) -> DataFrame:
     scored, _ = _scored(spark, data_dir, model_id)
-    best = scored.select(*KEY, "cluster", "distance").orderBy(F.col("distance").desc(), *KEY).limit(top)
-    w = Window.orderBy(F.col("distance").desc(), *KEY)
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), *KEY, "cluster", "distance")
+    best = scored.select(*KEY, "cluster", "distance").orderBy(F.col("distance").desc(), *KEY).limit(top).collect()
+    rows = [(i + 1, r["district_id"], r["year"], r["cluster"], r["distance"]) for i, r in enumerate(best)]
+    return spark.createDataFrame(rows, "rank int, district_id bigint, year int, cluster int, distance double")
 
 
 def cluster_share_by_year(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
@@ -163,9 +163,10 @@ def fit_per_state(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1)
 
 def _model_tables(centres: DataFrame, stats: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Registry rows (saved_models, model_vectors) for per-province fits."""
-    base = new_id() >> 8
+    # A fresh id per run and province, from a hash: no global numbering pass.
+    run = new_id()
     ids = stats.select("state_code").withColumn(
-        "model_id", F.lit(base) + F.dense_rank().over(Window.orderBy("state_code")).cast("bigint"))
+        "model_id", F.abs(F.xxhash64(F.lit(run), F.coalesce(F.col("state_code"), F.lit("")))))
     models = (stats.join(ids, "state_code").select(
         "model_id", F.lit("kmeans").alias("algorithm"), "state_code", F.lit(k).alias("k"),
         F.array(*[F.lit(f) for f in FEATURES]).alias("features"),

@@ -164,19 +164,15 @@ def kmeans_centers(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
-    """Size, share and mean raw rates of each segment."""
+    """Size, share and mean raw rates of each segment (k summary rows)."""
     c, fit = fit_current_kmeans(spark, data_dir, k)
     lab = fit.assign(c, z_prefix=None)
     per = lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"),
-                                     *[F.avg(F.col(f).cast("double")).alias(f"mean_{f}") for f in FEATURES])
-    total = F.sum("size").over(_whole())
-    return per.select("cluster", "size", (F.col("size") / total).alias("share"),
-                      *[f"mean_{f}" for f in FEATURES])
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()  # over the k cluster rows only
+                                     *[F.avg(F.col(f).cast("double")).alias(f"mean_{f}") for f in FEATURES]).collect()
+    total = sum(r["size"] for r in per)
+    rows = [(int(r["cluster"]), int(r["size"]), r["size"] / total, *[r[f"mean_{f}"] for f in FEATURES]) for r in per]
+    return spark.createDataFrame(rows, "cluster int, size bigint, share double, "
+                                 + ", ".join(f"mean_{f} double" for f in FEATURES))
 
 
 def raw_silhouette(labelled: DataFrame, cluster_col: str = "cluster") -> float:
@@ -414,10 +410,9 @@ def pca_outliers(spark: SparkSession, data_dir: str, k: int = 2, top: int = 100)
     top-n: each task keeps its best ``top`` before one small merge)."""
     c, fit = fit_current_pca(spark, data_dir, k)
     err = c.select(*KEY, fit.reconstruction_error(_zs(fit)).alias("error"))
-    best = err.orderBy(F.col("error").desc(), "district_id", "year").limit(top)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("error").desc(), "district_id", "year")
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), *KEY, "error")
+    best = err.orderBy(F.col("error").desc(), "district_id", "year").limit(top).collect()
+    rows = [(i + 1, r["district_id"], r["year"], r["error"]) for i, r in enumerate(best)]
+    return spark.createDataFrame(rows, "rank int, district_id bigint, year int, error double")
 
 
 def reduce_district_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -181,7 +181,7 @@ def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     if done is None:
         return rows.limit(0).drop("batch")
     committed = done.select("batch").distinct()
-    return rows.join(F.broadcast(committed), "batch").drop("batch")
+    return rows.join(committed, "batch", "left_semi").drop("batch")
 
 
 def incremental_csv_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
