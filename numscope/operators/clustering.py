@@ -1,6 +1,6 @@
 """K-means on standardised features, fitted with MLlib.
 
-The fit is the scripts' pipeline: VectorAssembler -> StandardScaler (centre
+The fit is a three-stage MLlib pipeline: VectorAssembler -> StandardScaler (centre
 and scale, sample std) -> KMeans (Euclidean, k-means|| start, seed 1, at most
 20 iterations, tolerance 1e-4).  MLlib's cluster ids are arbitrary, so
 clusters are renumbered by the lexicographic order of their centres; the

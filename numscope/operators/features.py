@@ -1,8 +1,8 @@
 """Feature selection, assembly and standard scaling.
 
-Scaling follows the fitting scripts this library replaces: centre on the
-mean and divide by the *sample* standard deviation (n - 1); a constant
-feature, or a single row, scales to 0.
+Scaling centres each feature on its mean and divides by its *sample*
+standard deviation (n - 1); a constant feature, or a single row, scales
+to 0.
 """
 
 from __future__ import annotations

@@ -55,7 +55,7 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2) -> DataFrame:
-    """The clustering script over all uploads: columns after the label are
+    """The clustering job over all uploads: columns after the label are
     the features; standardise, two-cluster k-means, label every kept line,
     record the fit (with the count of lines left out), save the model."""
     folder = run_folder(spark, "cluster_csv_job", out_dir)
@@ -81,7 +81,7 @@ def cluster_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def pca_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2) -> DataFrame:
-    """The PCA script over all uploads: standardise, k components, project
+    """The PCA job over all uploads: standardise, k components, project
     every kept line, record k and the ratios, save the model."""
     folder = run_folder(spark, "pca_csv_job", out_dir)
     kept = complete_rows(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Reading a headed CSV file the way the fitting scripts do."""
+"""Reading a headed CSV file with inferred or declared column types."""
 
 from __future__ import annotations
 
