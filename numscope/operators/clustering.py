@@ -98,17 +98,21 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1
                init_steps: int = 2) -> KMeansFit:
     """Fit standardise-then-k-means on ``df``'s ``features``.
 
-    The projected input is persisted (memory, spilling to disk) for the
-    scaler pass, the k-means|| start and the Lloyd iterations, then released;
-    a lost cached block is recomputed from lineage."""
+    Unless ``df`` is already cached, the projected input is persisted
+    (memory, spilling to disk) for the scaler pass, the k-means|| start and
+    the Lloyd iterations, then released; a lost cached block is recomputed
+    from lineage."""
     if k < 2:
         raise ValueError("k-means needs k >= 2")
     data = df.select(*[F.col(f).cast("double").alias(f) for f in features])
-    data.persist(StorageLevel.MEMORY_AND_DISK)
+    own_cache = not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    if own_cache:
+        data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = _kmeans_pipeline(features, k, seed, max_iter, tol, init_mode, init_steps).fit(data)
     finally:
-        data.unpersist()
+        if own_cache:
+            data.unpersist()
     return kmeans_from_pipeline(model, features)
 
 

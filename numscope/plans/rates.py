@@ -185,9 +185,14 @@ def cluster_district_rates(spark: SparkSession, data_dir: str, out_dir: str | No
     """The clustering job: fit on C, write every labelled row, record k, the
     raw-space silhouette and the scaled centres, save the fitted pipeline."""
     folder = run_folder(spark, "cluster_district_rates", out_dir)
-    c, fit = fit_current_kmeans(spark, data_dir, k)
-    labelled = fit.assign(c).select(*KEY, "state_code", "district_name", "cluster", *Z, *FEATURES)
-    table = write_table(labelled, f"{folder}/labelled")
+    c = current_valid(spark, data_dir).select(*KEY, "state_code", "district_name", *FEATURES)
+    c.persist(StorageLevel.MEMORY_AND_DISK)  # the fit and the labelled write share C
+    try:
+        fit = fit_kmeans(c, FEATURES, k=k, seed=1)
+        labelled = fit.assign(c).select(*KEY, "state_code", "district_name", "cluster", *Z, *FEATURES)
+        table = write_table(labelled, f"{folder}/labelled")
+    finally:
+        c.unpersist()
     sil = raw_silhouette(table)
     fit.pipeline.write().overwrite().save(f"{folder}/model")
     append_run(spark, f"{folder}/run_log", kmeans_run_entries(fit.k, sil, fit.centers),
