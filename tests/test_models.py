@@ -61,3 +61,22 @@ def test_state_model_falls_back_to_all_provinces(spark, sf0001):
     states = {r.district_id: r.state_code for r in models.current_valid(spark, sf0001).select("district_id", "state_code").collect()}
     for r in out.limit(500).collect():
         assert r.model_id == latest.get(states[r.district_id], latest[None])
+
+
+def test_saved_pca_model_reproduces_the_scores(spark, sf0001, scratch):
+    from numscope.plans import rates
+    from numscope.operators.models import load_model, models_frame
+
+    projected = {(r.district_id, r.year): (r.pc_0, r.pc_1)
+                 for r in rates.reduce_district_rates(spark, sf0001, out_dir=scratch).collect()}
+    import glob
+    folder = glob.glob(f"{scratch}/reduce_district_rates/*/model")[0]
+    sm, mv = spark.read.parquet(f"{folder}/saved_models"), spark.read.parquet(f"{folder}/model_vectors")
+    mid = sm.first()["model_id"]
+    m = load_model(models_frame(sm, mv), mid, "pca")
+    zs = [m.z(j) for j in range(len(m.features))]
+    again = models.current_valid(spark, sf0001).select("district_id", "year", *[s.alias(f"s{i}") for i, s in enumerate(m.scores(zs))])
+    for r in again.collect():
+        a = projected[(r.district_id, r.year)]
+        assert abs(a[0] - r.s0) < 1e-9 and abs(a[1] - r.s1) < 1e-9
+    assert again.count() == len(projected)
