@@ -95,15 +95,23 @@ def kmeans_from_pipeline(model: PipelineModel, features: Sequence[str]) -> KMean
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1,
                max_iter: int = 20, tol: float = 1e-4, init_mode: str = "k-means||",
-               init_steps: int = 2) -> KMeansFit:
+               init_steps: int = 2, handle_invalid: str = "error") -> KMeansFit:
     """Fit standardise-then-k-means on ``df``'s ``features``.
 
     Unless ``df`` is already cached, the projected input is persisted
     (memory, spilling to disk) for the scaler pass, the k-means|| start and
     the Lloyd iterations, then released; a lost cached block is recomputed
-    from lineage."""
+    from lineage.  ``handle_invalid`` is 'error' (a null or NaN feature
+    fails the fit) or 'skip' (such rows are left out)."""
+    from numscope.operators.features import check_numeric, drop_invalid
+
     if k < 2:
         raise ValueError("k-means needs k >= 2")
+    if handle_invalid not in ("error", "skip"):
+        raise ValueError("handle_invalid must be 'error' or 'skip'")
+    check_numeric(df, features)
+    if handle_invalid == "skip":
+        df = drop_invalid(df, features)
     data = df.select(*[F.col(f).cast("double").alias(f) for f in features])
     own_cache = not df.storageLevel.useMemory and not df.storageLevel.useDisk
     if own_cache:

@@ -147,9 +147,12 @@ class PcaFit:
 
 def fit_pca(df: DataFrame, features: Sequence[str], k: int = 2) -> PcaFit:
     """Standardise then PCA; needs 1 <= k <= d and at least two rows."""
+    from numscope.operators.features import check_numeric
+
     d = len(features)
     if not 1 <= k <= d:
         raise ValueError(f"PCA needs 1 <= k <= {d}, got {k}")
+    check_numeric(df, features)
     m = moments(df, features)
     if m.n < 2:
         raise ValueError("PCA needs at least two rows")

@@ -17,6 +17,31 @@ from pyspark.sql import types as T
 from numscope.functions.vectors import zscore
 
 
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                 T.DecimalType, T.BooleanType)
+
+
+def check_numeric(df: DataFrame, features: Sequence[str]) -> None:
+    """Fail early, with the column named, when a feature is missing or not a
+    number (strings, arrays, dates and timestamps cannot be assembled)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for name in features:
+        if name not in types:
+            raise ValueError(f"feature {name!r} is not a column")
+        if not isinstance(types[name], NUMERIC_TYPES):
+            raise TypeError(f"feature {name!r} has type {types[name].simpleString()}, not a number")
+
+
+def drop_invalid(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows whose features are all present and not NaN (handle_invalid='skip')."""
+    ok = None
+    for f in features:
+        x = F.col(f).cast("double")
+        t = x.isNotNull() & ~F.isnan(x)
+        ok = t if ok is None else ok & t
+    return df.filter(ok)
+
+
 def features_by_position(df: DataFrame) -> list[str]:
     """Every column after the first (the label) is a feature."""
     return list(df.columns[1:])
@@ -77,6 +102,7 @@ WIDE = 8
 def fit_scaler(df: DataFrame, features: Sequence[str]) -> Scaler:
     """Mean and sample std of each feature in one aggregation pass (partial
     aggregates per task, one small merge).  No rows is an error."""
+    check_numeric(df, features)
     if len(features) > WIDE:
         return _fit_scaler_vector(df, features)
     aggs = [F.count(F.lit(1)).alias("n")]

@@ -74,3 +74,29 @@ def test_validity_rules_in_order(spark):
     df = spark.createDataFrame(rows, "id int, murder double, assault int, urban_pop int, rape double")
     got = dict((r.id, r.reason) for r in df.select("id", invalid_reason().alias("reason")).collect())
     assert got == {1: "null_feature", 2: "nan_feature", 3: "negative", 4: "urban_pop_range", 5: "nan_feature", 6: None}
+
+
+def test_non_numeric_features_are_rejected(spark):
+    import datetime as dt
+
+    from numscope.operators.clustering import fit_kmeans
+    from numscope.operators.decomposition import fit_pca
+    df = spark.createDataFrame([("a", [1.0], dt.date(2024, 1, 1), dt.datetime(2024, 1, 1), 1.0, True)],
+                               "s string, arr array<double>, d date, ts timestamp, x double, flag boolean")
+    for col in ("s", "arr", "d", "ts"):
+        with pytest.raises(TypeError):
+            fit_scaler(df, ["x", col])
+        with pytest.raises(TypeError):
+            fit_kmeans(df, ["x", col])
+        with pytest.raises(TypeError):
+            fit_pca(df, ["x", col], 1)
+    assert fit_scaler(df, ["x", "flag"]).n == 1
+
+
+def test_invalid_rows_fail_or_are_skipped(spark):
+    from numscope.operators.clustering import fit_kmeans
+    df = spark.createDataFrame([(1.0, 2.0), (None, 3.0), (float("nan"), 4.0), (5.0, 9.0), (6.0, 8.0)], "a double, b double")
+    with pytest.raises(Exception):
+        fit_kmeans(df, ["a", "b"], k=2)
+    fit = fit_kmeans(df, ["a", "b"], k=2, handle_invalid="skip")
+    assert fit.k == 2 and fit.scaler.means == pytest.approx((4.0, 19 / 3))
