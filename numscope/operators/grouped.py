@@ -104,8 +104,13 @@ class _Centres:
         return self.spark.createDataFrame(flat, f"{fields}, idx int, c array<double>")
 
     def wide(self, k: int) -> DataFrame:
-        w = _wide(self.as_frame(), self.group, k)
-        return F.broadcast(w) if self.small else w
+        if not self.small:
+            return _wide(self.frame, self.group, k)
+        # Driver-held centres become the wide rows directly (no aggregation job).
+        rows = [(*key, *[cs.get(i) for i in range(k)]) for key, cs in self.rows.items()]
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.key_schema)
+        schema = fields + ", " + ", ".join(f"_c{i} array<double>" for i in range(k))
+        return F.broadcast(self.spark.createDataFrame(rows, schema))
 
     def attach(self, df: DataFrame, k: int) -> DataFrame:
         """``df`` with its group's centres as columns _c0.._c<k-1>.  The
