@@ -103,3 +103,21 @@ def test_streaming_kmeans_moves_centres(spark, sf0001, scratch):
     out = requests.streaming_kmeans(spark, sf0001, state_dir=os.path.join(scratch, "s")).collect()
     assert out and all(r.weight >= 0 for r in out)
     assert {r.feature for r in out} == {"murder", "assault", "urban_pop", "rape"}
+
+
+def test_daily_stats_add_up_across_batches_and_restarts(spark, sf0001, scratch):
+    from numscope.functions.validity import valid_features
+    src, paths, inbox = staged_input(spark, sf0001, scratch, parts=5)
+    state = os.path.join(scratch, "state")
+    deliver(paths[:2], inbox)
+    requests.stream_feature_stats(spark, sf0001, state_dir=state, input_path=inbox, max_files=1)
+    deliver(paths[2:], inbox)
+    got = {r.day: r for r in requests.stream_feature_stats(spark, sf0001, state_dir=state, input_path=inbox,
+                                                             max_files=1).collect()}
+    w = Window.partitionBy("msg_id").orderBy("arrival_time")
+    first = src.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").filter(valid_features())
+    want = first.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.avg("murder").alias("m"))
+    want = {r.day: r for r in want.collect()}
+    assert set(got) == set(want)
+    for day, r in want.items():
+        assert got[day].n == r.n and abs(got[day].mean_murder - r.m) < 1e-9
