@@ -121,3 +121,20 @@ def test_daily_stats_add_up_across_batches_and_restarts(spark, sf0001, scratch):
     assert set(got) == set(want)
     for day, r in want.items():
         assert got[day].n == r.n and abs(got[day].mean_murder - r.m) < 1e-9
+
+
+def test_quarantine_reasons_match_a_batch_computation(spark, sf0001, scratch):
+    from numscope.functions.validity import valid_features
+    src, paths, inbox = staged_input(spark, sf0001, scratch, parts=2)
+    deliver(paths, inbox)
+    state = os.path.join(scratch, "state")
+    requests.stream_project_saved_pca(spark, sf0001, state_dir=state, input_path=inbox, max_files=1)
+    got = {r.msg_id: r.reason for r in requests.quarantined_requests(spark, state).collect()}
+    w = Window.partitionBy("msg_id").orderBy("arrival_time")
+    first = src.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    models = read_table(spark, sf0001, "saved_models").select("model_id", F.col("algorithm").alias("alg"))
+    j = first.join(models, "model_id", "left")
+    reason = (F.when(F.col("model_id").isNull(), "no_model").when(F.col("alg").isNull(), "unknown_model")
+              .when(F.col("alg") != "pca", "wrong_algorithm").when(~valid_features(), "invalid_features"))
+    want = {r.msg_id: r.reason for r in j.select("msg_id", reason.alias("reason")).filter("reason IS NOT NULL").collect()}
+    assert got == want
