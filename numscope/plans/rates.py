@@ -78,7 +78,9 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.feature_summary(distinct_records(rates(spark, data_dir)), FEATURES, NAN_FEATURES)
+    # Resends are exact copies, so the id and the features identify a record.
+    recs = rates(spark, data_dir).select("record_id", *FEATURES).distinct()
+    return st.feature_summary(recs, FEATURES, NAN_FEATURES)
 
 
 # ---- scaling --------------------------------------------------------------
@@ -153,7 +155,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Label every valid delivered record (superseded ones too) with the
     nearest centre of the model fitted on C."""
     _, fit = fit_current_kmeans(spark, data_dir, k)
-    recs = valid_records(rates(spark, data_dir)).select("record_id", *FEATURES)
+    recs = valid_records(rates(spark, data_dir), ("record_id",))
     return fit.assign(recs, z_prefix=None).select("record_id", "cluster")
 
 
@@ -401,7 +403,7 @@ def _zs(fit: PcaFit):
 def pca_project(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Scores of every valid delivered record on components fitted on C."""
     _, fit = fit_current_pca(spark, data_dir, k)
-    recs = valid_records(rates(spark, data_dir))
+    recs = valid_records(rates(spark, data_dir), ("record_id",))
     return recs.select("record_id", *fit.score_columns(_zs(fit)))
 
 

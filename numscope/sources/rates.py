@@ -59,7 +59,10 @@ def validate_records(rates: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(rates: DataFrame) -> DataFrame:
+def valid_records(rates: DataFrame, columns: tuple[str, ...] = RATE_COLUMNS) -> DataFrame:
     """Every distinct delivered record with usable features, superseded
-    revisions included."""
-    return distinct_records(rates).filter(valid_features())
+    revisions included.  Only ``columns`` (record_id and the features are
+    always kept) take part in the de-duplicating shuffle: resends are exact
+    copies, so fewer columns give the same records with less data moved."""
+    keep = list(dict.fromkeys(["record_id", *RATE_FEATURES, *columns]))
+    return rates.select(*keep).distinct().filter(valid_features())
