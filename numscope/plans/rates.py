@@ -27,7 +27,7 @@ from numscope.plans.common import (
 )
 from numscope.session import run_folder
 from numscope.sources.rates import (
-    current_rates, distinct_records, valid_records, validate_records,
+    current_rates, distinct_records, valid_records,
 )
 
 FEATURES = list(RATE_FEATURES)
@@ -40,11 +40,12 @@ KEY = ["district_id", "year"]
 def validate_district_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every distinct record; write valid records and quarantined ones
     (with their reason) as two tables; return record_id, valid, reason."""
+    from numscope.functions.validity import invalid_reason
+
     folder = run_folder(spark, "validate_district_rates", out_dir)
-    checked = validate_records(rates(spark, data_dir))
-    recs = distinct_records(rates(spark, data_dir))
-    both = recs.join(checked, "record_id")
-    both.persist(StorageLevel.MEMORY_AND_DISK)
+    reason = invalid_reason()
+    both = distinct_records(rates(spark, data_dir)).withColumns({"valid": reason.isNull(), "reason": reason})
+    both.persist(StorageLevel.MEMORY_AND_DISK)  # one de-duplication feeds both tables
     try:
         write_table(both.filter("valid").drop("valid", "reason"), f"{folder}/valid")
         write_table(both.filter("NOT valid").drop("valid"), f"{folder}/quarantine")
