@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from numscope.llm.hashing import mix
+
 SLOTS = 128  # one byte each, written as two hex digits; 00: no phrase fell into the slot
 LEVELS = 4
 SKETCHED = (3, 4)  # phrases of about 30 and 100 bytes
@@ -22,13 +24,6 @@ CHUNK_BYTES = 1 << 20  # texts are parsed together in chunks of about this size
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 BYTE_NAMES = mix(np.arange(256, dtype=np.uint64) + ODD)
 
 

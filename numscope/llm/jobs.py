@@ -13,6 +13,8 @@ from numscope.llm.mixing import plan_mix
 from numscope.llm.pages import extract_main_text
 from numscope.llm.pseudonyms import pseudonymize
 from numscope.llm.sharding import assign_shards
+from numscope.llm.similar import similar_groups
+from numscope.llm.substrings import remove_repeats
 from numscope.llm.text import sha256, word_count
 from numscope.sources.tables import read_table
 
@@ -81,3 +83,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words or more
+    that an earlier document has too."""
+    kept = remove_repeats(documents(spark, data_dir), F.col("doc_id"), F.col("text"))
+    return kept.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-copies among all documents: sets of four-word n-grams that are at
+    least 85 per cent alike."""
+    return similar_groups(documents(spark, data_dir), F.col("doc_id"), F.col("text"))
