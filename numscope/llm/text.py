@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD = r"[^\x20\x09-\x0D]+"  # words are separated by ASCII white space only
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -35,3 +38,16 @@ def unpacked(df: DataFrame, columns: list[str], results: list[str]) -> DataFrame
     taken = {r.lower() for r in results}
     kept = [F.col("row").getField(c).alias(c) for c in columns if c.lower() not in taken]
     return df.select(*kept, *results)
+
+
+@F.pandas_udf(T.BinaryType())
+def zipped(texts: pd.Series) -> pd.Series:
+    """Texts in half the space, for shuffles that carry all of a corpus."""
+    zip_ = zstandard.ZstdCompressor().compress
+    return texts.map(lambda t: zip_(t.encode("utf-8", "surrogatepass")), na_action="ignore")
+
+
+def unzipped(data: pd.Series) -> pd.Series:
+    """The texts again, inside another function on pandas data."""
+    unzip = zstandard.ZstdDecompressor().decompress
+    return data.map(lambda b: unzip(b).decode("utf-8", "surrogatepass"), na_action="ignore")
