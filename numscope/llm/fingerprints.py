@@ -20,7 +20,7 @@ from numscope.llm.hashing import mix
 SLOTS = 128  # one byte each, written as two hex digits; 00: no phrase fell into the slot
 LEVELS = 4
 SKETCHED = (3, 4)  # phrases of about 30 and 100 bytes
-CHUNK_BYTES = 1 << 20  # texts are parsed together in chunks of about this size
+CHUNK_BYTES = 1 << 18  # texts are parsed together in chunks of about this size
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
