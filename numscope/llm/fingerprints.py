@@ -58,6 +58,7 @@ def parse_level(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     n = len(labels)
     begins = np.zeros(n, bool)  # phrases begin at local maxima
     begins[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    begins[first[1:] - 1] = False  # a text's last symbol has no right neighbour
     begins[first] = True
     at = np.flatnonzero(begins)
     place = np.arange(n) - np.repeat(at, np.diff(at, append=n))
