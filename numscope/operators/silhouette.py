@@ -33,13 +33,19 @@ class ClusterStats:
     var_sum: float
 
 
+def _exact(x: str, statistic: Column, if_constant: Column) -> Column:
+    """A statistic of a feature that rounding must not touch where all its
+    values in a cluster are equal: distances there are exactly 0."""
+    return F.when(F.min(x) == F.max(x), if_constant.cast("double")).otherwise(statistic)
+
+
 def cluster_stats(df: DataFrame, xs: Sequence[str], cluster_col: str) -> list[ClusterStats]:
     """Statistics per cluster (model-sized: one row per cluster)."""
     if len(xs) > 8:
         return _cluster_stats_vector(df, xs, cluster_col)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, x in enumerate(xs):
-        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+        aggs += [_exact(x, F.avg(x), F.min(x)).alias(f"m{i}"), _exact(x, F.var_pop(x), F.lit(0.0)).alias(f"v{i}")]
     rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs)
             .limit(MAX_CLUSTERS + 1).collect())
     if len(rows) > MAX_CLUSTERS:
@@ -59,15 +65,18 @@ def _cluster_stats_vector(df: DataFrame, xs: Sequence[str], cluster_col: str) ->
 
     vec = VectorAssembler(inputCols=list(xs), outputCol="_v", handleInvalid="error").transform(
         df.filter(F.col(cluster_col).isNotNull()).select(cluster_col, *[F.col(x).cast("double").alias(x) for x in xs]))
-    summ = Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s")
+    summ = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("_v")).alias("s")
     rows = vec.groupBy(cluster_col).agg(summ).limit(MAX_CLUSTERS + 1).collect()
     if len(rows) > MAX_CLUSTERS:
         raise ValueError(f"more than {MAX_CLUSTERS} clusters")
     out = []
     for r in rows:
         n = int(r["s"]["count"])
-        var_sum = float(r["s"]["variance"].toArray().sum()) * (n - 1) / n if n > 1 else 0.0
-        out.append(ClusterStats(r[cluster_col], n, tuple(float(v) for v in r["s"]["mean"].toArray()), var_sum))
+        low, mean, variance = (r["s"][k].toArray() for k in ("min", "mean", "variance"))
+        constant = low == r["s"]["max"].toArray()
+        var_sum = float(variance[~constant].sum()) * (n - 1) / n if n > 1 else 0.0
+        mean[constant] = low[constant]
+        out.append(ClusterStats(r[cluster_col], n, tuple(float(v) for v in mean), var_sum))
     return out
 
 
@@ -180,7 +189,7 @@ def cluster_stats_multi(df: DataFrame, spaces: dict[str, Sequence[str]], cluster
     cols = [x for xs in spaces.values() for x in xs]
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, x in enumerate(cols):
-        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+        aggs += [_exact(x, F.avg(x), F.min(x)).alias(f"m{i}"), _exact(x, F.var_pop(x), F.lit(0.0)).alias(f"v{i}")]
     rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs)
             .limit(MAX_CLUSTERS + 1).collect())
     if len(rows) > MAX_CLUSTERS:

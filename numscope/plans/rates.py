@@ -29,6 +29,7 @@ from numscope.session import run_folder
 from numscope.sources.rates import (
     current_rates, distinct_records, valid_records,
 )
+from numscope.sources.tables import read_if_exists
 
 FEATURES = list(RATE_FEATURES)
 Z = [f"z_{f}" for f in FEATURES]
@@ -71,11 +72,16 @@ def merge_current(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return current_rates(both)
 
 
-def current_rates_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all delivered records into a current table keyed by district
-    and year, written as a new table version."""
-    folder = run_folder(spark, "current_rates", out_dir)
-    return write_table(merge_current(None, rates(spark, data_dir)), f"{folder}/v=0")
+def current_rates_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge all delivered records into the current table in ``table_dir``,
+    keyed by district and year.  Each merge commits a new version (``v=<n>``);
+    readers of the version before are not disturbed.  Without ``table_dir`` a
+    new table is started."""
+    folder = table_dir or run_folder(spark, "current_rates")
+    written = read_if_exists(spark, folder)
+    last = -1 if written is None else written.agg(F.max("v")).first()[0]
+    existing = None if written is None else written.filter(F.col("v") == last).drop("v")
+    return write_table(merge_current(existing, rates(spark, data_dir)), f"{folder}/v={last + 1}")
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +338,7 @@ def silhouette_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sample_fraction(spark: SparkSession, data_dir: str, target_rows: int, floor: float) -> float:
     total = rates(spark, data_dir).count()  # answered from Parquet footers
-    return 1.0 if total == 0 else min(1.0, max(floor, target_rows / total))
+    return 1.0 if total == 0 else min(1.0, max(1.1 * floor, target_rows / total))  # draws scatter around it
 
 
 def sampled_rates(spark: SparkSession, data_dir: str, fraction: float, seed: int) -> DataFrame:

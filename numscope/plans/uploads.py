@@ -15,7 +15,7 @@ from numscope.operators.silhouette import silhouette_score
 from numscope.plans.common import RUN_LOG_SCHEMA, append_run, kmeans_run_entries, pca_run_entries, write_table
 from numscope.session import run_folder
 from numscope.sources.csv_uploads import parse_uploads, quarantined_lines, scan_types
-from numscope.sources.tables import read_table
+from numscope.sources.tables import read_if_exists, read_table
 
 FEATURES = ["murder", "assault", "urban_pop", "rape"]
 Z = [f"z_{f}" for f in FEATURES]
@@ -142,11 +142,7 @@ def write_file_runs(sil: DataFrame, centres: DataFrame, k: int) -> DataFrame:
 # ---- incremental ingest -------------------------------------------------------
 
 def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(f"{state_dir}/manifest")
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, f"{state_dir}/manifest")
 
 
 def ingest_increment(spark: SparkSession, src: DataFrame, state_dir: str, files_per_batch: int = 1000) -> bool:

@@ -115,8 +115,8 @@ def scan_types(lines: DataFrame, width: int = 5) -> DataFrame:
     whole = v.rlike(WHOLE)
     as_long = v.try_cast("bigint")
     kinds = cells.groupBy("file_id", "position").agg(
-        F.bool_and(whole & as_long.between(-(1 << 31), (1 << 31) - 1)).alias("all_int"),
-        F.bool_and(whole & as_long.isNotNull()).alias("all_long"),
+        F.bool_and(whole & F.coalesce(as_long.between(-(1 << 31), (1 << 31) - 1), F.lit(False))).alias("all_int"),
+        F.bool_and(whole).alias("all_long"),
         F.bool_and(v.rlike(NUMBER)).alias("all_num"))
     t = (F.when(F.col("all_int"), F.lit("int")).when(F.col("all_long"), F.lit("bigint"))
          .when(F.col("all_num"), F.lit("double")).otherwise(F.lit("string")))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from numscope.functions.validity import RATE_FEATURES, valid_features
 from numscope.operators.models import broadcast_if_small, default_model_id, load_model, models_frame, score_with_joined_model
 from numscope.session import run_folder
-from numscope.sources.tables import RATE_STREAM_SCHEMA, read_table
+from numscope.sources.tables import RATE_STREAM_SCHEMA, read_if_exists, read_table
 from numscope.streaming.runner import first_arrivals, only_new, read_batches, read_stream, run_available, write_batch
 
 MESSAGE_COLUMNS = RATE_STREAM_SCHEMA.names
@@ -188,7 +188,8 @@ CENTRES_SCHEMA = "cluster int, center array<double>, weight double"
 
 def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                      input_path: str | None = None, max_files: int | None = None,
-                     model_id: int | None = None, decay: float = 1.0) -> DataFrame:
+                     model_id: int | None = None, decay: float = 0.9,
+                     saved_weight: float = 100.0) -> DataFrame:
     """Keep k-means centres current as requests arrive.
 
     Starts from a saved model's scaler and centres (default: the latest
@@ -196,7 +197,9 @@ def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None =
     scaled with the saved statistics, assigned to the nearest current
     centre, and every centre moves to the weighted mean of its old position
     (weight times ``decay``) and its new members - the mini-batch update of
-    streaming k-means.  Centres (k x d numbers) are versioned per batch, so
+    streaming k-means.  A ``decay`` below 1 lets old requests fade, so centres
+    follow drifting rates; a saved centre starts with the weight of
+    ``saved_weight`` requests.  Centres (k x d numbers) are versioned per batch, so
     a replayed batch recomputes from the same previous version."""
     sm, mv = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_vectors")
     mid = model_id if model_id is not None else default_model_id(sm, "kmeans")
@@ -204,13 +207,11 @@ def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None =
     d = len(model.features)
 
     def centres_before(folder: str, batch_id: int) -> list[tuple[list[float], float]]:
-        try:
-            hist = spark.read.parquet(f"{folder}/centres").filter(F.col("batch_id") < batch_id)
-            last = hist.agg(F.max("batch_id")).first()[0]
-        except Exception:
-            last = None
+        written = read_if_exists(spark, f"{folder}/centres")
+        hist = None if written is None else written.filter(F.col("batch_id") < batch_id)
+        last = None if hist is None else hist.agg(F.max("batch_id")).first()[0]
         if last is None:
-            return [(list(v), 0.0) for v in model.vectors]
+            return [(list(v), saved_weight) for v in model.vectors]
         rows = hist.filter(F.col("batch_id") == last).orderBy("cluster").collect()
         return [(list(r["center"]), float(r["weight"])) for r in rows]
 
@@ -237,12 +238,11 @@ def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None =
         write_batch(spark.createDataFrame(out, CENTRES_SCHEMA), f"{folder}/centres", batch_id)
 
     folder = _run(spark, data_dir, "streaming_kmeans", state_dir, input_path, max_files, handle)
-    try:
-        allc = spark.read.parquet(f"{folder}/centres")
-        last = allc.agg(F.max("batch_id")).first()[0]
-        final = allc.filter(F.col("batch_id") == last).drop("batch_id")
-    except Exception:
-        final = spark.createDataFrame([(i, list(v), 0.0) for i, v in enumerate(model.vectors)], CENTRES_SCHEMA)
+    allc = read_if_exists(spark, f"{folder}/centres")
+    if allc is None:
+        final = spark.createDataFrame([(i, list(v), saved_weight) for i, v in enumerate(model.vectors)], CENTRES_SCHEMA)
+    else:
+        final = allc.filter(F.col("batch_id") == allc.agg(F.max("batch_id")).first()[0]).drop("batch_id")
     names = F.array(*[F.lit(f) for f in model.features])
     return final.select("cluster", F.posexplode("center").alias("position", "center"), "weight").select(
         "cluster", F.element_at(names, F.col("position") + 1).alias("feature"), "center", "weight")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from numscope.sources.tables import read_if_exists
+
 
 def read_stream(spark: SparkSession, schema: StructType, data_dir: str | None = None,
                 table: str | None = None, path: str | None = None,
@@ -38,10 +39,8 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """All batches written so far (empty with ``schema`` when none)."""
-    try:
-        return spark.read.parquet(table_path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    written = read_if_exists(spark, table_path)
+    return spark.createDataFrame([], schema) if written is None else written.drop("batch_id")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -87,3 +87,8 @@ def test_grouped_matches_brute_force(spark):
     for g, v in expect.items():
         assert got[g] == pytest.approx(v, abs=1e-9)
     assert got["g4"] is None
+
+
+def test_identical_points_score_zero(spark):
+    rows = spark.createDataFrame([(0.1, int(i < 3)) for i in range(10)], "x double, cluster int")
+    assert sil.silhouette_score(rows, ["x"], "cluster").silhouette == 0

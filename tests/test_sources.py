@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import types as T
 
-from numscope.plans.rates import merge_current
+from numscope.plans.rates import current_rates_upsert, merge_current
 from numscope.sources.csv_files import read_csv
 from numscope.sources.tables import read_table
 
@@ -15,10 +15,10 @@ def test_csv_with_blank_header_cell(spark, scratch):
     # invented rows in the shape of a labelled rates file
     text = "\n".join([
         ",Murder,Assault,UrbanPop,Rape",
-        "North Vale,13.2,236,58,21.2",
-        "East Reach,10,263,48,44.5",
-        "Old Harbour,8.1,294,80,31",
-        "Lower Fen,0.8,45,32,7.3",
+        "North Vale,4.7,388,71,12.9",
+        "East Reach,15,172,66,27.4",
+        "Old Harbour,2.6,519,39,18",
+        "Lower Fen,11.3,97,84,33.6",
     ]) + "\n"
     path = os.path.join(scratch, "rates.csv")
     with open(path, "w") as fh:
@@ -43,3 +43,12 @@ def test_merge_is_idempotent_and_order_free(spark, sf0001):
     for other in (twice, late_first):
         assert other.count() == once.count()
         assert other.select(*key).subtract(once.select(*key)).count() == 0
+
+
+def test_upsert_merges_into_the_existing_table(spark, sf0001, scratch):
+    table = os.path.join(scratch, "current")
+    first = current_rates_upsert(spark, sf0001, table_dir=table)
+    again = current_rates_upsert(spark, sf0001, table_dir=table)
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    versions = {r["v"] for r in spark.read.parquet(table).select("v").distinct().collect()}
+    assert versions == {0, 1}

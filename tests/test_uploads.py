@@ -124,3 +124,12 @@ def test_cluster_csv_job_laws(spark, sf0001, scratch):
     pts = np.array([[r.z_murder, r.z_assault, r.z_urban_pop, r.z_rape] for r in out])
     check_nearest_member_mean(pts, np.array([r.cluster for r in out]))
     assert len(out) == uploads.complete_rows(spark, sf0001).count()
+
+
+def test_scan_types_of_very_wide_whole_numbers(spark):
+    # made-up upload with a whole number beyond 64 bits
+    text = [",A,B,C,D", "x,5,1,1,1", "y,99999999999999999999,3000000000,2,2.5"]
+    at = dt.datetime(2024, 1, 1)
+    lines = spark.createDataFrame([(1, "f.csv", at, i + 1, t) for i, t in enumerate(text)], CSV_LINES_SCHEMA)
+    got = {r["name"]: r["inferred_type"] for r in scan_types(lines).collect()}
+    assert got == {"_c0": "string", "A": "bigint", "B": "bigint", "C": "int", "D": "double"}
