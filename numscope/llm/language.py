@@ -38,29 +38,36 @@ class LanguageModel:
     cache: dict[str, int] = field(default_factory=dict, repr=False)
     table: np.ndarray | None = field(default=None, repr=False)
 
-    def word_score(self, word: str) -> np.ndarray:
+    def terms_of(self, word: str) -> list[int]:
+        """Rows of ``scores`` that speak for a word: its own, or those of the
+        longest of its n-grams that are known."""
         known = self.terms.get(WHOLE_WORD, {}).get(word)
         if known is not None:
-            return self.scores[known]
+            return [known]
         padded = f" {word} "
         for n in sorted(self.terms.keys() - {WHOLE_WORD}, reverse=True):
-            grams = self.terms[n]
-            found = [grams[g] for i in range(len(padded) - n + 1) if (g := padded[i:i + n]) in grams]
+            get = self.terms[n].get
+            found = [at for i in range(len(padded) - n + 1) if (at := get(padded[i:i + n])) is not None]
             if found:
-                return self.scores[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return []
 
     def rows_of(self, words: list[str]) -> np.ndarray:
         """The score rows of the words, from a bounded cache."""
         if self.table is None or len(self.cache) > CACHED_WORDS:
-            self.cache, self.table = {}, np.zeros((4096, len(self.languages)))
-        cache = self.cache
-        for w in set(words).difference(cache):
-            at = cache[w] = len(cache)
-            if at == len(self.table):
-                self.table = np.vstack([self.table, np.zeros_like(self.table)])
-            self.table[at] = self.word_score(w)
-        return self.table[[cache[w] for w in words]]
+            self.cache, self.table = {}, np.zeros((0, len(self.languages)))
+        cache, size = self.cache, len(self.cache)
+        new = [(w, found) for w in set(words).difference(cache) if (found := self.terms_of(w))]
+        if new:
+            cache.update((w, size + i) for i, (w, _) in enumerate(new))
+            counts = np.array([len(found) for _, found in new])
+            sums = np.add.reduceat(self.scores[[at for _, found in new for at in found]], np.cumsum(counts) - counts)
+            if size + len(new) > len(self.table):
+                grown = np.zeros((2 * (size + len(new)), len(self.languages)))
+                grown[:size] = self.table[:size]
+                self.table = grown
+            self.table[size:size + len(new)] = sums / counts[:, None]
+        return self.table[[at for w in words if (at := cache.get(w)) is not None]]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability.  ``und`` and 0 for null,
