@@ -38,15 +38,18 @@ class LanguageModel:
     cache: dict[str, int] = field(default_factory=dict, repr=False)
     table: np.ndarray | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        self.terms.setdefault(WHOLE_WORD, {})
+        self.lookups = [(n, self.terms[n].get) for n in sorted(self.terms, reverse=True) if n != WHOLE_WORD]
+
     def terms_of(self, word: str) -> list[int]:
         """Rows of ``scores`` that speak for a word: its own, or those of the
         longest of its n-grams that are known."""
-        known = self.terms.get(WHOLE_WORD, {}).get(word)
+        known = self.terms[WHOLE_WORD].get(word)
         if known is not None:
             return [known]
         padded = f" {word} "
-        for n in sorted(self.terms.keys() - {WHOLE_WORD}, reverse=True):
-            get = self.terms[n].get
+        for n, get in self.lookups:
             found = [at for i in range(len(padded) - n + 1) if (at := get(padded[i:i + n])) is not None]
             if found:
                 return found
