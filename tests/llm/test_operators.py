@@ -79,6 +79,29 @@ def test_similar_groups_equal_all_pairs(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_large_families_are_joined_block_by_block(spark, monkeypatch):
+    """Chains of small changes, so that the ends of a family are not alike."""
+    monkeypatch.setattr("numscope.llm.similar.BLOCK", 4)
+    texts = []
+    for _ in range(3):
+        w = prose(100)
+        for k in range(25):
+            w = list(w)
+            w[(k * 4) % 100] = f"new{k}"
+            texts.append(" ".join(w))
+    RNG.shuffle(texts)
+    grams = [{tuple(t.split()[i:i + 4]) for i in range(97)} for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(grams):
+            for j, b in enumerate(grams):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    group[i] = min(group[i], group[j])
+    rows = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar_groups(rows, F.col("doc_id"), F.col("text")).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 99), (70, 60)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
