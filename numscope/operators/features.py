@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from numscope.functions.vectors import zscore
-
+from numscope.operators.joins import broadcast_if_small
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType, T.BooleanType)
@@ -150,11 +150,11 @@ def standardize_by_group(df: DataFrame, group: Sequence[str], features: Sequence
                          prefix: str = "z_", stats: DataFrame | None = None) -> DataFrame:
     """Scale each row with its own group's statistics.
 
-    The statistics table has one row per group; the join is planned by
-    adaptive execution from the measured size of that table (broadcast
-    when it is small, a shuffle join otherwise)."""
+    The statistics table has one row per group.  It is broadcast when its
+    measured size allows, so that ``df`` is not shuffled by group.  ``df`` and
+    ``stats`` are read more than once: pass written or checkpointed tables."""
     stats = stats if stats is not None else group_scaler_stats(df, group, features)
-    joined = df.join(stats, list(group), "inner")
+    joined = df.join(broadcast_if_small(stats), list(group), "inner")
     zs = []
     for f in features:
         s = F.col(f"s_{f}")

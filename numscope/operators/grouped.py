@@ -9,12 +9,12 @@ share of the rows.  Instead every step below is one distributed pass for
   the row minimising -ln(u) / D(x)^2 (u a hashed uniform draw, D the
   distance to the chosen centres), which samples exactly with probability
   proportional to D^2.  That is a grouped min_by aggregate.
-* Lloyd iterations: join each row with its group's centres (a small table,
-  broadcast when its measured size allows), pick the nearest centre, and
-  average per (group, cluster).  Partial aggregation before the shuffle
-  makes a hot group as cheap as any other.
-* The small centres table is checkpointed each iteration to the shared
-  checkpoint folder, which keeps lineage short and survives executor loss.
+* Lloyd iterations: join each row with its group's centres (one row per
+  group, broadcast when its measured size allows), pick the nearest centre,
+  and average per group.  Partial aggregation before the shuffle makes a hot
+  group as cheap as any other.
+* The centres table is checkpointed each iteration to the shared checkpoint
+  folder, which keeps lineage short and survives executor loss.
 * PCA: one grouped aggregate of means, standard deviations and pairwise
   covariances; each group's d x d matrix is decomposed by NumPy inside a
   grouped-map task (one row in, k rows out).
@@ -27,11 +27,11 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numscope.functions.vectors import array_sq_distance
 from numscope.operators.decomposition import canonical_sign
+from numscope.operators.joins import broadcast_if_small
 from numscope.operators.silhouette import array_silhouette
 from numscope.session import ensure_checkpoint_dir
 
@@ -41,114 +41,51 @@ def _uniform(keys: Sequence[str], seed: int, salt: int) -> F.Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-# Centre tables up to this many rows (groups x k) are brought to the Spark
-# driver between iterations and broadcast back; larger ones stay a
-# checkpointed DataFrame joined by shuffle.
-SMALL_CENTRES = 100_000
+def _centre(i: int, zs: Sequence[str]) -> list[str]:
+    """Columns that hold centre ``i`` of a group, all null where it has none."""
+    return [f"_c{i}_{t}" for t in range(len(zs))]
 
 
-def _wide(centres: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """One row per group with its centres as columns _c0.._c<k-1> (arrays;
-    null where the group has fewer centres)."""
-    return centres.groupBy(*group).agg(*[F.max(F.when(F.col("idx") == i, F.col("c"))).alias(f"_c{i}") for i in range(k)])
+def _nearest(rows: DataFrame, centres: DataFrame, group: Sequence[str], zs: Sequence[str], k: int) -> DataFrame:
+    """Append the centres of the row's group, the nearest one's number ``_i``
+    (the lowest on a tie) and the squared distance ``_sq`` to it."""
+    away = {f"_d{i}": sum((F.col(z) - F.col(c)) * (F.col(z) - F.col(c)) for z, c in zip(zs, _centre(i, zs)))
+            for i in range(k)}
+    joined = rows.join(centres, list(group)).withColumns(away)
+    least = F.least(*away) if k > 1 else F.col("_d0")
+    number = F.coalesce(*[F.when(F.col(d) == F.col("_sq"), F.lit(i)) for i, d in enumerate(away)])
+    return joined.withColumn("_sq", least).withColumn("_i", number).drop(*away)
 
 
-def _distances(zs: Sequence[str], k: int) -> list[F.Column]:
-    """Squared distance from the row to each joined centre column; the
-    expression size depends on k and d only, not on the number of groups."""
-    out = []
+def _seed_centres(data: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str], k: int,
+                  seed: int) -> DataFrame:
+    """k-means++: one row per group with up to ``k`` different points."""
+    centres = None
     for i in range(k):
-        d = None
-        for j, z in enumerate(zs):
-            t = (F.col(z) - F.col(f"_c{i}")[j]) * (F.col(z) - F.col(f"_c{i}")[j])
-            d = t if d is None else d + t
-        out.append(d)
-    return out
-
-
-def _assign(data: DataFrame, source, group: Sequence[str], zs: Sequence[str], k: int) -> DataFrame:
-    """Append _i (nearest centre, lowest index on a tie) and _sq.  ``source``
-    is a wide centres DataFrame to join, or a :class:`_Centres`."""
-    j = source.attach(data, k) if isinstance(source, _Centres) else data.join(source, list(group))
-    ds = {f"_d{i}": d for i, d in enumerate(_distances(zs, k))}
-    j = j.withColumns(ds)
-    best = F.least(*[F.col(c) for c in ds]) if k > 1 else F.col("_d0")
-    idx = None
-    for i, c in enumerate(ds):
-        idx = F.when(F.col(c) == best, F.lit(i)) if idx is None else idx.when(F.col(c) == best, F.lit(i))
-    return j.withColumn("_sq", best).withColumn("_i", idx).drop(*ds, *[f"_c{i}" for i in range(k)])
-
-
-class _Centres:
-    """The current centres of every group: a dict on the Spark driver when
-    small, else a checkpointed DataFrame (group..., idx, c)."""
-
-    def __init__(self, spark, group, key_schema, small: bool):
-        self.spark, self.group, self.key_schema, self.small = spark, list(group), key_schema, small
-        self.rows: dict = {}
-        self.frame: DataFrame | None = None
-
-    def set(self, df: DataFrame | None = None, rows=None) -> None:
-        if self.small:
-            self.rows = {}
-            for r in (rows if rows is not None else df.collect()):
-                self.rows.setdefault(tuple(r[g] for g in self.group), {})[int(r["idx"])] = list(r["c"])
-        else:
-            self.frame = df.checkpoint()
-
-    def as_frame(self) -> DataFrame:
-        if not self.small:
-            return self.frame
-        flat = [(*key, i, c) for key, cs in self.rows.items() for i, c in cs.items()]
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.key_schema)
-        return self.spark.createDataFrame(flat, f"{fields}, idx int, c array<double>")
-
-    def wide(self, k: int) -> DataFrame:
-        if not self.small:
-            return _wide(self.frame, self.group, k)
-        # Driver-held centres become the wide rows directly (no aggregation job).
-        rows = [(*key, *[cs.get(i) for i in range(k)]) for key, cs in self.rows.items()]
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.key_schema)
-        schema = fields + ", " + ", ".join(f"_c{i} array<double>" for i in range(k))
-        return F.broadcast(self.spark.createDataFrame(rows, schema))
-
-    def attach(self, df: DataFrame, k: int) -> DataFrame:
-        """``df`` with its group's centres as columns _c0.._c<k-1>.  The
-        centres are data, not literals, so the generated code of every
-        iteration is the same and compiles once."""
-        return df.join(self.wide(k), self.group)
-
-
-def _lloyd_step(data: DataFrame, cents: _Centres, group, zs, k: int) -> float:
-    """One assignment-and-update pass; returns the largest squared centre
-    move (infinite when a centre lost all its members)."""
-    d = len(zs)
-    lab = _assign(data, cents, group, zs, k)
-    means = (lab.groupBy(*group, F.col("_i").alias("from_idx"))
-             .agg(*[F.avg(z).alias(f"_m{t}") for t, z in enumerate(zs)])
-             .select(*group, "from_idx", F.array(*[F.col(f"_m{t}") for t in range(d)]).alias("c")))
-    if cents.small:
-        old = cents.rows
-        fresh: dict = {}
-        moved, seen = 0.0, 0
-        for r in means.collect():
-            key = tuple(r[g] for g in group)
-            prev = old.get(key, {}).get(int(r["from_idx"]))
-            moved = max(moved, float("inf") if prev is None else sum((a - b) ** 2 for a, b in zip(r["c"], prev)))
-            fresh.setdefault(key, []).append((int(r["from_idx"]), list(r["c"])))
-            seen += 1
-        if seen != sum(len(v) for v in old.values()):
-            moved = float("inf")
-        cents.rows = {key: {i: c for i, (_, c) in enumerate(sorted(v, key=lambda t: t[0]))} for key, v in fresh.items()}
-        return moved
-    w = Window.partitionBy(*group).orderBy("from_idx")
-    new = means.withColumn("idx", (F.row_number().over(w) - 1).cast("int")).checkpoint()
-    old = cents.frame.select(*group, F.col("idx").alias("from_idx"), F.col("c").alias("c_old"))
-    moved = (new.join(old, group + ["from_idx"], "full_outer")
-             .agg(F.max(F.when(F.col("c").isNull() | F.col("c_old").isNull(), F.lit(float("inf")))
-                        .otherwise(F.expr(array_sq_distance("c", "c_old")))).alias("m")).first()["m"])
-    cents.frame = new.drop("from_idx")
-    return float("inf") if moved is None else moved
+        race = _uniform(keys, seed, i)
+        rows = data
+        if centres is not None:
+            rows = _nearest(data, broadcast_if_small(centres), group, zs, i).where("_sq > 0")
+            race = -F.log(race) / F.col("_sq")
+        drawn = rows.groupBy(*group).agg(F.min_by(F.struct(*zs), race).alias("p")).select(
+            *group, *[F.col("p")[z].alias(c) for z, c in zip(zs, _centre(i, zs))])
+        centres = (drawn if centres is None else centres.join(drawn, list(group), "left")).checkpoint()
+    return centres
+
+
+def _move_centres(data: DataFrame, centres: DataFrame, group: Sequence[str], zs: Sequence[str], k: int) -> DataFrame:
+    """Every centre at the mean of its rows, and ``moved``: the largest squared
+    move in the group, infinite where a centre lost its last row."""
+    means, moves = [], []
+    for i in range(k):
+        old = _centre(i, zs)
+        means += [F.avg(F.when(F.col("_i") == i, F.col(z))).alias(f"new{c}") for z, c in zip(zs, old)]
+        lost = F.col(old[0]).isNotNull() & F.col(f"new{old[0]}").isNull()
+        moves.append(F.when(lost, F.lit(float("inf"))).otherwise(
+            sum((F.col(f"new{c}") - F.col(c)) * (F.col(f"new{c}") - F.col(c)) for c in old)))
+    columns = [c for i in range(k) for c in _centre(i, zs)]
+    moved = _nearest(data, centres, group, zs, k).groupBy(*group).agg(*means, *[F.max(c).alias(c) for c in columns])
+    return moved.select(*group, *[F.col(f"new{c}").alias(c) for c in columns], F.greatest(*moves).alias("moved"))
 
 
 def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str],
@@ -163,48 +100,26 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
     one)."""
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    spark = df.sparkSession
+    ensure_checkpoint_dir(df.sparkSession)
     group = list(group)
     data = df.select(*group, *keys, *[F.col(z).cast("double").alias(z) for z in zs])
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = (data.groupBy(*group).agg(F.min_by(F.array(*[F.col(z) for z in zs]), _uniform(keys, seed, 0)).alias("c"))
-                 .withColumn("idx", F.lit(0)))
-        limit = SMALL_CENTRES // k
-        seeds = first.limit(limit + 1).collect()
-        small = len(seeds) <= limit
-        if not small:
-            ensure_checkpoint_dir(spark)
-        key_schema = [data.schema[g] for g in group]
-        cents = _Centres(spark, group, key_schema, small)
-        if small:
-            cents.set(rows=seeds)
-        else:
-            cents.set(first)
-        for j in range(1, k):
-            lab = _assign(data, cents, group, zs, k)
-            race = -F.log(_uniform(keys, seed, j)) / F.col("_sq")
-            pick = (lab.filter(F.col("_sq") > 0).groupBy(*group)
-                    .agg(F.min_by(F.array(*[F.col(z) for z in zs]), race).alias("c")).withColumn("idx", F.lit(j)))
-            cents.set(cents.as_frame().unionByName(pick))
+        centres = _seed_centres(data, group, keys, zs, k, seed)
         for _ in range(max_iter):
-            if _lloyd_step(data, cents, group, zs, k) <= tol * tol:
+            step = _move_centres(data, broadcast_if_small(centres), group, zs, k).checkpoint()
+            centres = step.drop("moved")
+            if (step.agg(F.max("moved")).first()[0] or 0.0) <= tol * tol:
                 break
-        if small:
-            cents.rows = {key: {i: c for i, c in enumerate(sorted(cs.values()))} for key, cs in cents.rows.items()}
-            final = cents.as_frame()
-            source = cents
-        else:
-            ranked = cents.frame.withColumn(
-                "cluster", (F.row_number().over(Window.partitionBy(*group).orderBy("c")) - 1).cast("int"))
-            final = ranked.select(*group, F.col("cluster").alias("idx"), "c").checkpoint()
-            source = _wide(final, group, k)
     finally:
         data.unpersist()
-    labelled = (_assign(df, source, group, zs, k).withColumnRenamed("_i", "cluster")
-                .withColumn("cluster", F.col("cluster").cast("int"))
-                .withColumn("distance", F.sqrt("_sq")).drop("_sq"))
-    return labelled, final.select(*group, F.col("idx").alias("cluster"), F.col("c").alias("center"))
+    points = [F.when(F.col(_centre(i, zs)[0]).isNotNull(), F.array(*_centre(i, zs))) for i in range(k)]
+    ordered = centres.select(*group, F.array_sort(F.array_compact(F.array(*points))).alias("points")).checkpoint()
+    numbered = ordered.select(*group, *[F.get(F.get("points", F.lit(i)), F.lit(t)).alias(c)
+                                        for i in range(k) for t, c in enumerate(_centre(i, zs))])
+    labelled = _nearest(df, broadcast_if_small(numbered), group, zs, k).select(
+        *df.columns, F.col("_i").alias("cluster"), F.sqrt("_sq").alias("distance"))
+    return labelled, ordered.select(*group, F.posexplode("points").alias("cluster", "center"))
 
 
 def grouped_moments(df: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:

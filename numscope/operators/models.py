@@ -42,9 +42,6 @@ MODEL_VECTORS_SCHEMA = T.StructType([
 ])
 VECTOR_KIND = {"kmeans": "center", "pca": "component"}
 
-# A models table larger than this is joined by shuffle rather than broadcast.
-BROADCAST_MAX_MODELS = 100_000
-
 
 def vector_kind() -> Column:
     return F.when(F.col("algorithm") == "kmeans", F.lit("center")).when(F.col("algorithm") == "pca", F.lit("component"))
@@ -145,12 +142,6 @@ def value_map(features: Sequence[str] = RATE_FEATURES) -> Column:
     return F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("double"))])
 
 
-def broadcast_if_small(models: DataFrame, limit: int = BROADCAST_MAX_MODELS) -> DataFrame:
-    """Hint a broadcast only after checking the table's size."""
-    n = models.limit(limit + 1).count()
-    return F.broadcast(models) if n <= limit else models
-
-
 def score_with_joined_model(df: DataFrame) -> DataFrame:
     """For rows carrying their model's features, means, stds and vectors
     (after a join), append z (array), cluster / distance for k-means and

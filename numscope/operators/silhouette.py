@@ -12,6 +12,7 @@ pass: O(n * k * d) work, no self-join, no pairs.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,10 +21,6 @@ from pyspark.sql import functions as F
 
 from numscope.functions.vectors import sq_distance
 
-# Above this many clusters the unrolled per-row expression grows too large to
-# compile; such labellings are rejected rather than scored approximately.
-MAX_CLUSTERS = 2048
-
 
 @dataclass(frozen=True)
 class ClusterStats:
@@ -46,10 +43,7 @@ def cluster_stats(df: DataFrame, xs: Sequence[str], cluster_col: str) -> list[Cl
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, x in enumerate(xs):
         aggs += [_exact(x, F.avg(x), F.min(x)).alias(f"m{i}"), _exact(x, F.var_pop(x), F.lit(0.0)).alias(f"v{i}")]
-    rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs)
-            .limit(MAX_CLUSTERS + 1).collect())
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs).collect())
     out = []
     for r in rows:
         out.append(ClusterStats(r[cluster_col], int(r["n"]),
@@ -66,9 +60,7 @@ def _cluster_stats_vector(df: DataFrame, xs: Sequence[str], cluster_col: str) ->
     vec = VectorAssembler(inputCols=list(xs), outputCol="_v", handleInvalid="error").transform(
         df.filter(F.col(cluster_col).isNotNull()).select(cluster_col, *[F.col(x).cast("double").alias(x) for x in xs]))
     summ = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("_v")).alias("s")
-    rows = vec.groupBy(cluster_col).agg(summ).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    rows = vec.groupBy(cluster_col).agg(summ).collect()
     out = []
     for r in rows:
         n = int(r["s"]["count"])
@@ -114,11 +106,13 @@ def _stage_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str,
 UNROLL_MAX_TERMS = 256
 
 
-def stats_array(stats: Sequence[ClusterStats]) -> Column:
-    """The cluster statistics as one literal array<struct<cl, n, m, v>>."""
-    return F.array(*[F.struct(F.lit(st.cluster).alias("cl"), F.lit(st.n).cast("bigint").alias("n"),
-                              F.array(*[F.lit(float(v)) for v in st.mean]).alias("m"),
-                              F.lit(float(st.var_sum)).alias("v")) for st in stats])
+def stats_array(stats: Sequence[ClusterStats], cluster_type: str) -> Column:
+    """The cluster statistics as one literal array<struct<cl, n, m, v>>.  A
+    single text that Spark parses while planning stays cheap for any number
+    of clusters, unlike one expression per value."""
+    rows = [{"cl": st.cluster, "n": st.n, "m": [float(v) for v in st.mean], "v": float(st.var_sum)} for st in stats]
+    return F.from_json(F.lit(json.dumps(rows, default=str)),
+                       f"array<struct<cl:{cluster_type},n:bigint,m:array<double>,v:double>>")
 
 
 def array_silhouette(df: DataFrame, xs: Sequence[str], cluster_col: str, stats_col: Column,
@@ -145,7 +139,8 @@ def score_rows(df: DataFrame, xs: Sequence[str], cluster_col: str, stats: Sequen
                prefix: str = "") -> DataFrame:
     """Append <prefix>a, <prefix>b and <prefix>s against fixed statistics."""
     if len(stats) * len(xs) > UNROLL_MAX_TERMS:
-        return array_silhouette(df, xs, cluster_col, stats_array(stats), prefix=prefix)
+        return array_silhouette(df, xs, cluster_col,
+                                stats_array(stats, df.schema[cluster_col].dataType.simpleString()), prefix=prefix)
     return _stage_silhouette(df, xs, cluster_col, stats, prefix)
 
 
@@ -190,10 +185,7 @@ def cluster_stats_multi(df: DataFrame, spaces: dict[str, Sequence[str]], cluster
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, x in enumerate(cols):
         aggs += [_exact(x, F.avg(x), F.min(x)).alias(f"m{i}"), _exact(x, F.var_pop(x), F.lit(0.0)).alias(f"v{i}")]
-    rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs)
-            .limit(MAX_CLUSTERS + 1).collect())
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    rows = (df.filter(F.col(cluster_col).isNotNull()).groupBy(cluster_col).agg(*aggs).collect())
     out, start = {}, 0
     for name, xs in spaces.items():
         idx = range(start, start + len(xs))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from numscope.functions.validity import RATE_FEATURES
 from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_pca
+from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
-    SAVED_MODELS_SCHEMA, broadcast_if_small, default_model_id, latest_per_group, load_model,
+    SAVED_MODELS_SCHEMA, default_model_id, latest_per_group, load_model,
     model_check, models_frame, score_with_joined_model,
 )
 from numscope.operators.silhouette import silhouette_scores
 from numscope.plans.common import current_valid, new_id, write_table
-from numscope.session import run_folder
+from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.tables import read_table
 
 FEATURES = list(RATE_FEATURES)
@@ -154,8 +155,9 @@ def score_with_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_per_state(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1):
     """Scale each province with its own statistics, then fit k-means for all
     provinces together (see :mod:`numscope.operators.grouped`)."""
-    c = current_valid(spark, data_dir).select("state_code", *KEY, *FEATURES)
-    stats = group_scaler_stats(c, ["state_code"], FEATURES)
+    ensure_checkpoint_dir(spark)
+    c = current_valid(spark, data_dir).select("state_code", *KEY, *FEATURES).checkpoint()
+    stats = group_scaler_stats(c, ["state_code"], FEATURES).checkpoint()
     scaled = standardize_by_group(c, ["state_code"], FEATURES, stats=stats)
     labelled, centres = grouped_kmeans(scaled, ["state_code"], KEY, [f"z_{f}" for f in FEATURES], k=k, seed=seed)
     return labelled, centres, stats

@@ -25,7 +25,7 @@ from numscope.plans.common import (
     append_run, current_valid, entries_frame, hash_fraction, kmeans_run_entries,
     pca_run_entries, rates, write_table,
 )
-from numscope.session import run_folder
+from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.rates import (
     current_rates, distinct_records, valid_records,
 )
@@ -108,7 +108,8 @@ def scaler_stats_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = current_valid(spark, data_dir).select("state_code", *KEY, *FEATURES)
+    ensure_checkpoint_dir(spark)
+    c = current_valid(spark, data_dir).select("state_code", *KEY, *FEATURES).checkpoint()
     return standardize_by_group(c, ["state_code"], FEATURES).select("state_code", *KEY, *Z)
 
 
@@ -209,19 +210,20 @@ def cluster_district_rates(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.select(*KEY, "state_code", "district_name", "cluster", *Z)
 
 
-def record_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2) -> DataFrame:
-    """Fit as the clustering job and append its record to a run log under a
-    new run_id (status FINISHED, or FAILED without metrics)."""
-    folder = run_folder(spark, "record_run", out_dir)
+def record_run(spark: SparkSession, data_dir: str, log_path: str | None = None, k: int = 2) -> DataFrame:
+    """Fit as the clustering job and append its record to the run log in
+    ``log_path`` under a new run_id (status FINISHED, or FAILED without
+    metrics).  Without ``log_path`` a new log is started."""
+    log_path = log_path or run_folder(spark, "run_log")
     try:
         c, fit = fit_current_kmeans(spark, data_dir, k)
         sil = raw_silhouette(fit.assign(c, z_prefix=None))
         entries = kmeans_run_entries(fit.k, sil, fit.centers)
     except Exception:
-        append_run(spark, f"{folder}/run_log", [("param", "k_clusters", str(k))], status="FAILED",
+        append_run(spark, log_path, [("param", "k_clusters", str(k))], status="FAILED",
                    tags={"algorithm": "kmeans", "dataset": "district_rates"})
         raise
-    append_run(spark, f"{folder}/run_log", entries, tags={"algorithm": "kmeans", "dataset": "district_rates"})
+    append_run(spark, log_path, entries, tags={"algorithm": "kmeans", "dataset": "district_rates"})
     return entries_frame(spark, entries)
 
 
@@ -364,7 +366,8 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, target_rows: int = 40
     when clusters overlap."""
     seed = random.randrange(1 << 31) if seed is None else seed
     frac = _sample_fraction(spark, data_dir, target_rows, min_fraction)
-    c = current_valid(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    c = current_valid(spark, data_dir).select(*KEY, "state_code", *FEATURES).checkpoint()
     sc = fit_scaler(c, FEATURES)
     lab = c.select(*KEY, "state_code", *sc.z_columns())
     from numscope.operators.silhouette import cluster_stats, score_rows

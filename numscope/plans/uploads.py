@@ -13,7 +13,7 @@ from numscope.operators.grouped import grouped_kmeans, grouped_silhouette
 from numscope.operators.models import write_kmeans_model, write_pca_model
 from numscope.operators.silhouette import silhouette_score
 from numscope.plans.common import RUN_LOG_SCHEMA, append_run, kmeans_run_entries, pca_run_entries, write_table
-from numscope.session import run_folder
+from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.csv_uploads import parse_uploads, quarantined_lines, scan_types
 from numscope.sources.tables import read_if_exists, read_table
 
@@ -104,8 +104,9 @@ def cluster_each_upload(spark: SparkSession, data_dir: str, out_dir: str | None
     own (all files in the same distributed passes), then record one run per
     file with k, raw-space silhouette and centres."""
     folder = run_folder(spark, "cluster_each_upload", out_dir)
-    kept = complete_rows(spark, data_dir).select(*LINE_KEY, *[F.col(f).cast("double").alias(f) for f in FEATURES])
-    stats = group_scaler_stats(kept, ["file_id"], FEATURES)
+    ensure_checkpoint_dir(spark)
+    kept = complete_rows(spark, data_dir).select(*LINE_KEY, *[F.col(f).cast("double").alias(f) for f in FEATURES]).checkpoint()
+    stats = group_scaler_stats(kept, ["file_id"], FEATURES).checkpoint()
     scaled = standardize_by_group(kept, ["file_id"], FEATURES, stats=stats)
     labelled, centres = grouped_kmeans(scaled, ["file_id"], LINE_KEY, Z, k=k, seed=seed)
     table = write_table(labelled.select(*LINE_KEY, "cluster", *FEATURES), f"{folder}/labelled")

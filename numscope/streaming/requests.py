@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from numscope.functions.validity import RATE_FEATURES, valid_features
-from numscope.operators.models import broadcast_if_small, default_model_id, load_model, models_frame, score_with_joined_model
+from numscope.operators.joins import broadcast_if_small
+from numscope.operators.models import default_model_id, load_model, models_frame, score_with_joined_model
 from numscope.session import run_folder
 from numscope.sources.tables import RATE_STREAM_SCHEMA, read_if_exists, read_table
 from numscope.streaming.runner import first_arrivals, only_new, read_batches, read_stream, run_available, write_batch

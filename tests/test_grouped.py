@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 from numscope.operators.grouped import grouped_kmeans
-import numscope.operators.grouped as grouped
 from numscope.plans import models
 
 from .laws import check_lexicographic, check_nearest_member_mean
@@ -39,18 +38,13 @@ def check(labelled, centres):
     assert flat == {0}
 
 
-def test_driver_held_centres(spark):
+def test_every_group_is_fitted(spark):
     df = skewed(spark)
     labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
     check(labelled, centres)
     assert labelled.count() == df.count()
-
-
-def test_checkpointed_centres(spark, monkeypatch):
-    monkeypatch.setattr(grouped, "SMALL_CENTRES", 0)
-    df = skewed(spark)
-    labelled, centres = grouped_kmeans(df, ["g"], ["id"], ["z0", "z1"], k=2)
-    check(labelled, centres)
+    assert {r.g: r["count"] for r in centres.groupBy("g").count().collect()} == {
+        "hot": 2, "a": 2, "b": 2, "c": 2, "flat": 1}
 
 
 def test_per_state_models_are_saved(spark, sf0001, scratch):

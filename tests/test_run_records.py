@@ -11,21 +11,23 @@ from numscope.plans import rates, uploads
 
 
 def test_record_run_logs_k_silhouette_and_centres(spark, sf0001, scratch):
-    entries = {r.key: (r.kind, r.value) for r in rates.record_run(spark, sf0001, out_dir=scratch).collect()}
+    path = f"{scratch}/log"
+    entries = {r.key: (r.kind, r.value) for r in rates.record_run(spark, sf0001, log_path=path).collect()}
     assert entries["k_clusters"] == ("param", "2")
     assert entries["silhouette_score"][0] == "metric" and -1 <= float(entries["silhouette_score"][1]) <= 1
     for i in range(2):
         kind, value = entries[f"cluster_{i}"]
         assert kind == "param" and value.startswith("[") and len(value.strip("[]").split(",")) == 4
-    log = spark.read.parquet(glob.glob(f"{scratch}/record_run/*/run_log")[0])
-    assert log.select("run_id").distinct().count() == 1
-    assert log.filter((F.col("key") == "status") & (F.col("value") == "FINISHED")).count() == 1
+    rates.record_run(spark, sf0001, log_path=path)
+    log = spark.read.parquet(path)
+    assert log.select("run_id").distinct().count() == 2
+    assert log.filter((F.col("key") == "status") & (F.col("value") == "FINISHED")).count() == 2
 
 
 def test_failed_fit_is_logged_without_metrics(spark, sf0001, scratch):
     with pytest.raises(ValueError):
-        rates.record_run(spark, sf0001, out_dir=scratch, k=1)
-    log = spark.read.parquet(glob.glob(f"{scratch}/record_run/*/run_log")[0])
+        rates.record_run(spark, sf0001, log_path=f"{scratch}/log", k=1)
+    log = spark.read.parquet(f"{scratch}/log")
     assert log.filter((F.col("key") == "status") & (F.col("value") == "FAILED")).count() == 1
     assert log.filter(F.col("kind") == "metric").count() == 0
 

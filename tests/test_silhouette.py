@@ -92,3 +92,10 @@ def test_grouped_matches_brute_force(spark):
 def test_identical_points_score_zero(spark):
     rows = spark.createDataFrame([(0.1, int(i < 3)) for i in range(10)], "x double, cluster int")
     assert sil.silhouette_score(rows, ["x"], "cluster").silhouette == 0
+
+
+def test_thousands_of_clusters(spark):
+    k = 2100  # cluster c holds 10c and 10c + 1
+    rows = spark.range(2 * k).selectExpr("double(10 * (id div 2) + id % 2) x", "id div 2 cluster")
+    inner, end = 1 - 1 / 90.5, 1 - 1 / 110.5
+    assert sil.silhouette_score(rows, ["x"], "cluster").silhouette == pytest.approx(((k - 1) * inner + end) / k)
