@@ -95,4 +95,4 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copies among all documents: sets of four-word n-grams that are at
     least 85 per cent alike."""
-    return similar_groups(documents(spark, data_dir), F.col("doc_id"), F.col("text"))
+    return similar_groups(documents(spark, data_dir), F.col("doc_id"), F.col("text"), length=4, percent=85)

@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from numscope.llm.chat import format_windows, read_turns
 from numscope.llm.components import connected_components
 from numscope.llm.decontamination import overlap
@@ -75,7 +76,7 @@ def test_similar_groups_equal_all_pairs(docs):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"])
-           for r in similar_groups(docs, F.col("doc_id"), F.col("text")).collect()}
+           for r in similar_groups(docs, F.col("doc_id"), F.col("text"), 4, 85).collect()}
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
@@ -98,10 +99,19 @@ def test_large_families_are_joined_block_by_block(spark, monkeypatch):
                 if 100 * len(a & b) >= 85 * len(a | b):
                     group[i] = min(group[i], group[j])
     rows = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
-    got = {r["doc_id"]: r["component_id"] for r in similar_groups(rows, F.col("doc_id"), F.col("text")).collect()}
+    got = {r["doc_id"]: r["component_id"]
+           for r in similar_groups(rows, F.col("doc_id"), F.col("text"), 4, 85).collect()}
     assert got == dict(enumerate(group))
 
 
+def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
+    text = [f"w{i}" for i in range(1200)]
+    rows = [(1, " ".join(text[:1000])), (2, " ".join(text)), (3, " ".join(text[500:]))]  # 1 and 2: 0.83
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r["doc_id"] for r in keep_one_of_each(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 99), (70, 60)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
