@@ -32,8 +32,10 @@ SIDE_TAGS = frozenset("nav footer aside form button select option dialog menu".s
 SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice "
     "notification alert popup modal newsletter subscribe signup comment comments reply replies respond disqus "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header masthead toolbar pagination pager "
+    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer toolbar pagination pager "
     "related recommended share sharing social widget login search complementary contentinfo".split())
+HEADER_NAMES = frozenset(["header", "masthead"])  # side parts of a page, but not of an article
+CONTENT_TAGS = frozenset(["article", "main"])
 ENDS_ALSO = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -72,26 +74,30 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             if at is not None:
                 del stack[at:]
             continue
-        side = _is_side(tag, m["attributes"])
+        side = _is_side(tag, m["attributes"], any(t in CONTENT_TAGS for t, _, _ in stack))
         if tag in INLINE and not side:
             continue
         close_block()
         ended = ENDS_ALSO.get(tag, ENDS_ALSO["p"] if tag not in INLINE else ())
         if stack and stack[-1][0] in ended:
             stack.pop()
-        side = side or (bool(stack) and stack[-1][2]) or (
-            tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
+        side = side or (bool(stack) and stack[-1][2])
         seen += 1
         stack.append((tag, f"{tag}#{seen}", side))
     close_block()
     return blocks
 
 
-def _is_side(tag: str, attributes: str) -> bool:
-    if tag in SIDE_TAGS or not attributes:
-        return tag in SIDE_TAGS
-    names = " ".join(v.strip("\"'") for v in NAMES.findall(attributes)).lower()
-    return not SIDE_NAMES.isdisjoint(re.split(r"[\s_\-]+", names))
+def _is_side(tag: str, attributes: str, in_content: bool) -> bool:
+    """Whether an element is a side part by its tag or by a whole class name,
+    id or role.  Names on the page's frame and on articles, such as
+    ``has-sidebar``, tell of the layout, not of what the element is."""
+    if tag in SIDE_TAGS or (tag == "header" and not in_content):
+        return True
+    if not attributes or tag in CONTENT_TAGS or tag in ("html", "body"):
+        return False
+    names = " ".join([v.strip("\"'") for v in NAMES.findall(attributes)]).lower().split()
+    return not SIDE_NAMES.isdisjoint(names) or not (in_content or HEADER_NAMES.isdisjoint(names))
 
 
 def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, float]:

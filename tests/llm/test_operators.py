@@ -205,6 +205,13 @@ def test_main_text_leaves_side_parts_out():
     assert main_text(None) == main_text("<script>a<b</script>") == ""
 
 
+def test_layout_names_do_not_drop_the_article():
+    page = ('<body class="home has-sidebar sidebar"><div class="content with-sidebar"><article class="post comments-open">'
+            '<header class="entry-header header"><h1>Headline</h1></header><p>Some text, with words.</p>'
+            '<div class="wide ad">Buy, now.</div></article></div><div class="sidebar">Other, things.</div></body>')
+    assert main_text(page) == "Headline Some text, with words."
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert remove_repeats(none, F.col("doc_id"), F.col("text")).count() == 0
