@@ -3,8 +3,11 @@
 Each block of text belongs to a path of tags from the root.  Article
 paragraphs share a path with much text and punctuation per block; menus and
 footers have paths with little of both.  The ratios of neighbouring paths are
-smoothed and fused into one score; paths that reach a share of the page's best
-score mark the content, and the element they stand in is taken whole.
+smoothed and fused into one score, in which paths through an ``article`` or
+``main`` element count more if such elements hold most of the page's prose, and
+less if they are only teasers beside it.  Paths that reach a share of the
+page's best score mark the content, and the element they stand in is taken
+whole.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ ENDS_ALSO = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "t
              "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 THRESHOLD = 0.1  # share of the best path's score that marks content
+ARTICLE = 10.0  # most that an article or main element raises or lowers a score by
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
@@ -102,7 +106,8 @@ def _is_side(tag: str, attributes: str, in_content: bool) -> bool:
 
 def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, float]:
     """Fused score of every tag path: the geometric mean of its text length
-    and punctuation per block, each smoothed over neighbouring paths."""
+    and punctuation per block, each smoothed over neighbouring paths, times
+    the weight of article and main elements for paths through one."""
     length: dict[str, int] = defaultdict(int)
     marks: dict[str, int] = defaultdict(int)
     count: dict[str, int] = defaultdict(int)
@@ -119,7 +124,18 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[str, float]:
 
     by_length = smooth([length[p] / count[p] for p in paths])
     by_marks = smooth([(marks[p] + 0.5) / count[p] for p in paths])
-    return {p: math.sqrt(a * b) for p, a, b in zip(paths, by_length, by_marks)}
+    marked = {tag_path(e) for e, _ in blocks if _marked(e)}
+    inside = sum([marks[p] for p in marked])
+    weight = article_weight(inside, sum(marks.values()) - inside, len({_marked(e) for e, _ in blocks} - {()}))
+    return {p: math.sqrt(a * b) * (weight if p in marked else 1) for p, a, b in zip(paths, by_length, by_marks)}
+
+
+def article_weight(inside: int, outside: int, elements: int) -> float:
+    """Weight of article and main elements, by the punctuation inside and
+    outside of them.  A single element is never taken for a teaser."""
+    share = (inside + 1) / (inside + outside + 1)
+    weight = ARTICLE ** max(-1.0, min(1.0, 4 * share - 2))
+    return weight if elements > 1 else max(1.0, weight)
 
 
 def tag_path(elements: tuple[str, ...]) -> str:
@@ -129,11 +145,8 @@ def tag_path(elements: tuple[str, ...]) -> str:
 def main_text(page: str | None) -> str:
     """The page's main text: its content blocks in order, joined by a space.
 
-    Null, empty and text-free pages give an empty string.  Where the page has
-    an ``article`` or ``main`` element, only blocks in one are content."""
+    Null, empty and text-free pages give an empty string."""
     blocks = text_blocks(page or "")
-    marked = [b for b in blocks if any(e.startswith(("article#", "main#")) for e in b[0])]
-    blocks = marked or blocks
     if not blocks:
         return ""
     scores = path_scores(blocks)
@@ -145,10 +158,15 @@ def main_text(page: str | None) -> str:
 
 def _container(elements: tuple[str, ...]) -> tuple[str, ...]:
     """The outermost article or main element, or else the parent element."""
+    return _marked(elements) or elements[:-1]
+
+
+def _marked(elements: tuple[str, ...]) -> tuple[str, ...]:
+    """Path of the outermost article or main element; empty outside of any."""
     for i, e in enumerate(elements):
         if e.startswith(("article#", "main#")):
             return elements[:i + 1]
-    return elements[:-1]
+    return ()
 
 
 @F.pandas_udf(T.StringType())

@@ -212,6 +212,17 @@ def test_layout_names_do_not_drop_the_article():
     assert main_text(page) == "Headline Some text, with words."
 
 
+def test_main_text_may_stand_beside_articles():
+    story = [f"Part {i} of the story, told at some length, with commas, and with a full stop." for i in range(12)]
+    teasers = "".join(f"<article><h2>Teaser {i}</h2><p>Read this, too.</p></article>" for i in range(4))
+    page = f"<body><div><div>{''.join(f'<p>{p}</p>' for p in story)}</div><section>{teasers}</section></div></body>"
+    assert main_text(page) == " ".join(story)
+    page = f"<body><div><p>Some cookies, maybe.</p></div><article><h1>A</h1>{''.join(f'<p>{p}</p>' for p in story)}</article>"
+    assert main_text(page) == " ".join(["A", *story])
+    short = "<body><article><h1>Rain</h1><p>It rains, again.</p></article>"
+    assert "Rain It rains, again." in main_text(short + f"<div>{''.join(f'<p>{p}</p>' for p in story)}</div>")
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert remove_repeats(none, F.col("doc_id"), F.col("text")).count() == 0
