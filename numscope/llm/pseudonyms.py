@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Validated values (payment cards, phone numbers, e-mail and IP addresses,
-account numbers, dates, access tokens) are replaced by others of the same
+Validated values (payment cards, phone and social security numbers, e-mail and
+IP addresses, account numbers, dates, access tokens) are replaced by others of the same
 format: a keyed Feistel network permutes all values of a format among
 themselves.  Equal values get equal pseudonyms in every document, so records
 stay linked, and who holds the key can turn them back.
@@ -59,6 +59,32 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def read_date(value: str) -> tuple[tuple[str, str, int], int] | None:
+    """The form of a valid date (order, mark and least digits of a part) and
+    its number of days since 1900-01-01."""
+    mark = re.search(r"\D", value)[0]
+    parts = value.split(mark)
+    digits = min(map(len, parts))
+    if digits == 1 and any(p[0] == "0" for p in parts):
+        return None
+    for order in ("Ymd",) if len(parts[0]) == 4 else ("dmY", "mdY"):
+        of = dict(zip(order, map(int, parts)))
+        try:
+            day = dt.date(of["Y"], of["m"], of["d"]).toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        if 0 <= day < DAYS:
+            return (order, mark, digits), day
+    return None
+
+
+def write_date(form: tuple[str, str, int], day: int) -> str:
+    order, mark, digits = form
+    date = dt.date.fromordinal(FIRST_DAY + day)
+    of = {"Y": date.year, "m": date.month, "d": date.day}
+    return mark.join([f"{of[c]:0{digits}d}" for c in order])
+
+
 class Pseudonymizer:
     """Replaces values by pseudonyms of their format, or turns them back."""
 
@@ -84,10 +110,19 @@ class Pseudonymizer:
 
     def phone(self, value: str) -> str | None:
         """The country code stays."""
-        code = re.match(r"\+\d{1,3}(?=[ .(-])|\+?", value)[0]
+        code = re.match(r"(?:\+\d{1,3}|1)(?=[ .(-])|\+?", value)[0]
         digits = re.sub(r"\D", "", value[len(code):])
         return code + _refill(value[len(code):], self.number(digits, "phone")) if 7 <= len(digits) <= 14 else None
 
+    def ssn(self, value: str) -> str | None:
+        """US social security and taxpayer numbers; no part is all zeros."""
+        if not SSN.fullmatch(value):
+            return None
+        new = _refill(value, self.number(value.replace("-", ""), "ssn"))
+        while not SSN.fullmatch(new):  # walk on to the next valid number
+            new = _refill(value, self.number(new.replace("-", ""), "ssn"))
+        return new
+
     def ip(self, value: str) -> str | None:
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255 or any(str(p) != s for p, s in zip(parts, value.split("."))):
@@ -127,18 +162,17 @@ class Pseudonymizer:
         return new.upper() if value != value.lower() else new
 
     def date(self, value: str) -> str | None:
-        """Valid dates from 1900 to 2099, written year first or day first."""
-        year_first = value[4] in "-/."
-        mark = value[4] if year_first else value[2]
-        parts = [int(p) for p in value.split(mark)]
-        try:
-            day = dt.date(*(parts if year_first else parts[::-1])).toordinal() - FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < DAYS:
+        """Valid dates from 1900 to 2099, written year first, day first or,
+        where that is no date, month first."""
+        found = read_date(value)
+        if not found:
             return None
-        new = dt.date.fromordinal(FIRST_DAY + self.permutation(DAYS, "date")(day, self.back))
-        return new.strftime(f"%Y{mark}%m{mark}%d" if year_first else f"%d{mark}%m{mark}%Y")
+        form, day = found
+        while True:  # walk on until the new date is read in the same form
+            day = self.permutation(DAYS, "date")(day, self.back)
+            new = write_date(form, day)
+            if read_date(new) == (form, day):
+                return new
 
     def iban(self, value: str) -> str | None:
         """Account numbers with a valid checksum; the country stays."""
@@ -176,18 +210,22 @@ class Pseudonymizer:
 HINT = re.compile(r"[0-9@]+(?:[^0-9@]{1,40}[0-9@]+)*")
 WORD_END = re.compile(r"\S*")
 METHODS: dict[str, Callable[[Pseudonymizer, str], str | None]] = {
-    k: getattr(Pseudonymizer, k) for k in ("email", "iban", "token", "date", "ip", "card", "phone")}
+    k: getattr(Pseudonymizer, k) for k in ("email", "iban", "token", "date", "ssn", "ip", "card", "phone")}
+SSN = re.compile(r"(?!000|666)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")
 VALUES = re.compile(r"""
     (?P<email>[\w.+%-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?\b)
   | (?P<token>\b[0-9a-fA-F]{32,128}\b)
-  | (?P<date>\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})\b)
+  | (?P<date>\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}
+             |[0-9]{2}-[0-9]{2}-[0-9]{4}|(?<![0-9][./])(?:[0-9]{1,2}/[0-9]{1,2}/|[0-9]{1,2}\.[0-9]{1,2}\.)[0-9]{4})(?![0-9]))
+  | (?P<ssn>(?<![\w.+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
   | (?P<ip>(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9]))
   | (?P<card>(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-]))
   | (?P<phone>(?<!\w)\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?!\w)
              |(?<!\w)\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ .-]?[0-9]){5,12}(?!\w)
              |(?<!\w)\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}(?!\w)
-             |(?<![\w.+-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-]))
+             |(?<![\w.+-])(?:1-)?[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-])
+             |(?<![\w.+-])(?:1\.)?[0-9]{3}\.[0-9]{3}\.[0-9]{4}(?![\w-]|\.[0-9]))
 """, re.X)
 
 

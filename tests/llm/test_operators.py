@@ -198,6 +198,21 @@ def test_pseudonyms_keep_format_and_turn_back():
     assert Pseudonymizer("key", back=True).replace(new)[0] == text
 
 
+def test_pseudonyms_cover_other_notations():
+    # made-up personal data
+    text = ("03/25/2021 25/03/2021 12.31.1999 03-25-2021 2021-03-04T10:00 2021-03-04 123-45-6789 555.123.4567 "
+            "1-555-123-4567 1.555.123.4567 3/4/2021 3/25/2021 13/32/2021 000-12-3456 1.2.3")
+    new, kinds = Pseudonymizer("key").replace(text)
+    assert kinds == ["date"] * 6 + ["ssn"] + ["phone"] * 3 + ["date"] * 2
+    assert not set(text.split()[:12]) & set(new.split()) and text.split()[12:] == new.split()[12:]
+    assert new.split()[4] == new.split()[5] + "T10:00"
+    assert Pseudonymizer("key", back=True).replace(new)[0] == text
+    text = " ".join([f"{i % 12 + 1:02d}/{i % 16 + 13}/{1900 + i % 200} {i % 12 + 1}/{i % 28 + 1}/1987 {i % 665 + 1:03d}-{i % 99 + 1:02d}-{i + 1:04d}"
+                     for i in range(500)])
+    new, kinds = Pseudonymizer("key").replace(text)
+    assert kinds == ["date", "date", "ssn"] * 500 and Pseudonymizer("key", back=True).replace(new)[0] == text
+
+
 def test_main_text_leaves_side_parts_out():
     page = ("<nav><a>Home</a></nav><div class='ad'>Buy, now. Cheap!</div><article><h1>A &amp; B</h1><p>Some text, with <b>bold"
             "</b> words.<br>More.<p>Second part, no end tag.<div class=comments>I agree, fully.</div></article><footer>x</footer>")
