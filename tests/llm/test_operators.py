@@ -104,6 +104,16 @@ def test_large_families_are_joined_block_by_block(spark, monkeypatch):
     assert got == dict(enumerate(group))
 
 
+def test_rows_without_id_are_linked(spark):
+    w = prose(200)
+    other = prose(200)
+    rows = [(7, " ".join(w)), (None, " ".join(w[:-1] + ["changed"])), (9, " ".join(["new"] + w[:-1] + ["changed", "twice"])),
+            (None, " ".join(other)), (None, " ".join(other[:-1])), (None, None)]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id"), F.col("text"), 4, 97)
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got.collect()) == [
+        (0, 0), (0, 0), (0, 0), (0, 7), (7, 7), (9, 7)]
+
+
 def test_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
     text = [f"w{i}" for i in range(1200)]
     rows = [(1, " ".join(text[:1000])), (2, " ".join(text)), (3, " ".join(text[500:]))]  # 1 and 2: 0.83
