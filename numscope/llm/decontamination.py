@@ -31,9 +31,10 @@ def words(text: Column) -> Column:
 
 def test_windows(items: DataFrame, length: int) -> DataFrame:
     """Distinct windows of the test items (``item_id, text``) with the ids of
-    the items that hold them.  An item with fewer words is one window."""
+    the items that hold them.  An item with fewer words is one window.  Items
+    without an id are searched for too, but not listed."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - length + 1, F.lit(1)))
-    return (items.where(F.col("item_id").isNotNull()).select("item_id", words(F.col("text")).alias("words"))
+    return (items.select("item_id", words(F.col("text")).alias("words"))
             .where(F.size("words") > 0)
             .select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, length))).alias("window"))
             .groupBy("window").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))

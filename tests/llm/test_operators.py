@@ -136,6 +136,12 @@ def test_overlap_finds_test_windows(spark, docs):
     assert got[3]["shard"] == "taken"
 
 
+def test_overlap_finds_items_without_id(spark, docs):
+    items = spark.createDataFrame([(None, " ".join(PASSAGE))], "item_id long, text string")
+    got = {r["doc_id"]: r for r in overlap(docs, items).collect()}
+    assert all(got[i]["n_hit"] >= 10 and got[i]["items"] == [] for i in range(9, 22)) and got[5]["n_hit"] == 0
+
+
 def test_near_matches_allow_words_between(spark):
     docs = spark.createDataFrame([(1, "a b x c d"), (2, "a b"), (3, "d c b a")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
