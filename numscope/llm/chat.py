@@ -73,7 +73,7 @@ def format_windows(turns: DataFrame, *, budget: int = 1024, history_turns: int =
             & (F.get("later", i)["begin"] - F.col("begin") <= history_tokens)),
         lambda i: F.get("later", i)["window"]) if history_turns else F.array().cast("array<long>")
     turn = F.struct("at", "role", "text")
-    opening = F.first(F.when(F.col("role") == "system", turn)).over(so_far)
+    opening = F.first(F.when(F.col("role") == "system", turn), ignorenulls=True).over(so_far)
     follows = F.coalesce(F.lag("window").over(talk) != F.col("window"), F.lit(False))  # opens a later window
 
     def copy(window: Column, what: Column, new: bool) -> Column:

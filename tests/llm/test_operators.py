@@ -163,6 +163,15 @@ def test_chat_round_trip(spark):
     assert windows.where("conv_id = 1 and text not like '<turn system>%'").count() == 0
 
 
+def test_late_system_turn_opens_later_windows(spark):
+    # made-up turns
+    rows = [(1, None, "user", "hello"), (1, 0, "system", "be brief")] + [
+        (1, t, ("user", "assistant")[t % 2], " ".join(prose(30))) for t in range(1, 12)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    texts = [r["text"] for r in format_windows(turns, budget=100).collect()]
+    assert len(texts) > 2 and all(t.count("<turn system>\nbe brief</turn>") == 1 for t in texts)
+
+
 def test_shards_are_even_and_gapless(docs):
     many = docs.crossJoin(docs.sparkSession.range(40)).withColumn("doc_id", F.xxhash64("doc_id", "id"))
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
