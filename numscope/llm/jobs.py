@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from numscope.llm.chat import format_windows, read_turns
 from numscope.llm.decontamination import overlap
 from numscope.llm.language import learn_languages, predict_language
+from numscope.llm.lexical import best_documents
 from numscope.llm.mixing import plan_mix
 from numscope.llm.pages import extract_main_text
+from numscope.llm.products import largest_products
 from numscope.llm.pseudonyms import pseudonymize
 from numscope.llm.sharding import assign_shards
 from numscope.llm.similar import similar_groups
 from numscope.llm.substrings import remove_repeats
 from numscope.llm.text import sha256, word_count
+from numscope.llm.whitening import whiten
 from numscope.sources.tables import read_table
 
 
@@ -96,3 +99,25 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copies among all documents: sets of four-word n-grams that are at
     least 85 per cent alike."""
     return similar_groups(documents(spark, data_dir), F.col("doc_id"), F.col("text"), length=4, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    rows = whiten(read_table(spark, data_dir, "embeddings"), F.col("embedding"), components=4)
+    return rows.select("vec_id", "component", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+                       "whitened", "explained", "identity_error")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = largest_products(rows, F.col("vec_id"), F.col("embedding"), F.col("vec_id") % 50 == 0, size=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    items = read_table(spark, data_dir, "benchmark")
+    found = best_documents(documents(spark, data_dir), F.col("doc_id"), F.col("text"),
+                           items, F.col("item_id"), F.col("text"), size=20)
+    return found.select(F.col("query_id").alias("item_id"), "rank", "doc_id", "score")
