@@ -34,3 +34,15 @@ def invalid_reason(prefix: str = "") -> Column:
 def valid_features(prefix: str = "") -> Column:
     """True exactly when :func:`invalid_reason` is null."""
     return invalid_reason(prefix).isNull()
+
+
+def usable_value(feature: str) -> Column:
+    """The feature's value, or null where its own rule fails: NaN, negative,
+    or an ``urban_pop`` above 100."""
+    x = F.col(feature)
+    good = x >= 0
+    if feature in NAN_FEATURES:
+        good = good & ~F.isnan(x)
+    if feature == "urban_pop":
+        good = good & (x <= 100)
+    return F.when(good, x)

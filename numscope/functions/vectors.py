@@ -65,21 +65,29 @@ def array_sq_distance(a: str, b: str) -> str:
     return f"aggregate(zip_with({a}, {b}, (p, q) -> (p - q) * (p - q)), 0D, (s, v) -> s + v)"
 
 
-def array_nearest(point: str, centers: str) -> Column:
-    """struct(idx, sq) of the nearest centre in an array of centres
+def nearest_sql(point: str, centers: str) -> str:
+    """SQL text: struct(idx, sq) of the nearest centre in an array of centres
     (array<array<double>>); ties go to the lowest index."""
     dist = array_sq_distance(point, f"{centers}[i]")
-    return F.expr(
+    return (
         f"aggregate(sequence(0, size({centers}) - 1), "
         f"named_struct('idx', -1, 'sq', CAST('Infinity' AS DOUBLE)), "
         f"(acc, i) -> CASE WHEN {dist} < acc.sq THEN named_struct('idx', i, 'sq', {dist}) ELSE acc END)"
     )
 
 
-def array_scaled(values_by_name: str, features: str, means: str, stds: str) -> Column:
-    """z_j = (value of features[j] - means[j]) / stds[j], 0 where stds[j] = 0,
+def array_nearest(point: str, centers: str) -> Column:
+    return F.expr(nearest_sql(point, centers))
+
+
+def scaled_sql(values_by_name: str, features: str, means: str, stds: str) -> str:
+    """SQL text: z_j = (value of features[j] - means[j]) / stds[j], 0 where stds[j] = 0,
     with the values looked up by name in a map column."""
-    return F.expr(
+    return (
         f"transform({features}, (f, j) -> CASE WHEN {stds}[j] = 0 THEN 0D "
         f"ELSE (CAST(element_at({values_by_name}, f) AS DOUBLE) - {means}[j]) / {stds}[j] END)"
     )
+
+
+def array_scaled(values_by_name: str, features: str, means: str, stds: str) -> Column:
+    return F.expr(scaled_sql(values_by_name, features, means, stds))

@@ -13,8 +13,9 @@ share of the rows.  Instead every step below is one distributed pass for
   group, broadcast when its measured size allows), pick the nearest centre,
   and average per group.  Partial aggregation before the shuffle makes a hot
   group as cheap as any other.
-* The centres table is checkpointed each iteration to the shared checkpoint
-  folder, which keeps lineage short and survives executor loss.
+* The centres table is cut off from its lineage in each iteration: model-sized
+  ones pass through the Spark driver, larger ones through the shared checkpoint
+  folder.  Both survive executor loss.
 * PCA: one grouped aggregate of means, standard deviations and pairwise
   covariances; each group's d x d matrix is decomposed by NumPy inside a
   grouped-map task (one row in, k rows out).
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from numscope.operators.decomposition import canonical_sign
-from numscope.operators.joins import broadcast_if_small
+from numscope.operators.joins import BROADCAST_BYTES
 from numscope.operators.silhouette import array_silhouette
 from numscope.session import ensure_checkpoint_dir
 
@@ -48,28 +49,34 @@ def _centre(i: int, zs: Sequence[str]) -> list[str]:
 
 def _nearest(rows: DataFrame, centres: DataFrame, group: Sequence[str], zs: Sequence[str], k: int) -> DataFrame:
     """Append the centres of the row's group, the nearest one's number ``_i``
-    (the lowest on a tie) and the squared distance ``_sq`` to it."""
-    away = {f"_d{i}": sum((F.col(z) - F.col(c)) * (F.col(z) - F.col(c)) for z, c in zip(zs, _centre(i, zs)))
-            for i in range(k)}
-    joined = rows.join(centres, list(group)).withColumns(away)
-    least = F.least(*away) if k > 1 else F.col("_d0")
-    number = F.coalesce(*[F.when(F.col(d) == F.col("_sq"), F.lit(i)) for i, d in enumerate(away)])
-    return joined.withColumn("_sq", least).withColumn("_i", number).drop(*away)
+    (the lowest on a tie) and the squared distance ``_sq`` to it.  The terms are
+    SQL text: built column by column, they took longer than running them."""
+    away = {f"_d{i}": " + ".join(f"(`{z}` - {c}) * (`{z}` - {c})" for z, c in zip(zs, _centre(i, zs))) for i in range(k)}
+    least = f"least({', '.join(away)})" if k > 1 else "_d0"
+    number = ", ".join(f"CASE WHEN {d} = _sq THEN {i} END" for i, d in enumerate(away))
+    return (rows.join(centres, list(group)).selectExpr("*", *[f"{v} AS {d}" for d, v in away.items()])
+            .selectExpr("*", f"{least} AS _sq").selectExpr("*", f"coalesce({number}) AS _i").drop(*away))
+
+
+def _settled(df: DataFrame, small: bool) -> DataFrame:
+    """The table of centres cut off from how it was computed: as local rows if
+    it was found small, which saves most of a step's jobs, else checkpointed."""
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema) if small else df.checkpoint()
 
 
 def _seed_centres(data: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str], k: int,
-                  seed: int) -> DataFrame:
-    """k-means++: one row per group with up to ``k`` different points."""
+                  seed: int, small: bool) -> DataFrame:
+    """k-means++: one row per group with up to ``_k`` different points."""
     centres = None
     for i in range(k):
         race = _uniform(keys, seed, i)
-        rows = data
+        rows = data.where(F.col("_k") > i)
         if centres is not None:
-            rows = _nearest(data, broadcast_if_small(centres), group, zs, i).where("_sq > 0")
+            rows = _nearest(rows, F.broadcast(centres) if small else centres, group, zs, i).where("_sq > 0")
             race = -F.log(race) / F.col("_sq")
         drawn = rows.groupBy(*group).agg(F.min_by(F.struct(*zs), race).alias("p")).select(
             *group, *[F.col("p")[z].alias(c) for z, c in zip(zs, _centre(i, zs))])
-        centres = (drawn if centres is None else centres.join(drawn, list(group), "left")).checkpoint()
+        centres = _settled(drawn if centres is None else centres.join(drawn, list(group), "left"), small)
     return centres
 
 
@@ -79,19 +86,23 @@ def _move_centres(data: DataFrame, centres: DataFrame, group: Sequence[str], zs:
     means, moves = [], []
     for i in range(k):
         old = _centre(i, zs)
-        means += [F.avg(F.when(F.col("_i") == i, F.col(z))).alias(f"new{c}") for z, c in zip(zs, old)]
-        lost = F.col(old[0]).isNotNull() & F.col(f"new{old[0]}").isNull()
-        moves.append(F.when(lost, F.lit(float("inf"))).otherwise(
-            sum((F.col(f"new{c}") - F.col(c)) * (F.col(f"new{c}") - F.col(c)) for c in old)))
+        means += [F.expr(f"avg(CASE WHEN _i = {i} THEN `{z}` END) AS new{c}") for z, c in zip(zs, old)]
+        square = " + ".join(f"(new{c} - {c}) * (new{c} - {c})" for c in old)
+        moves.append(f"CASE WHEN {old[0]} IS NOT NULL AND new{old[0]} IS NULL THEN double('infinity') ELSE {square} END")
     columns = [c for i in range(k) for c in _centre(i, zs)]
-    moved = _nearest(data, centres, group, zs, k).groupBy(*group).agg(*means, *[F.max(c).alias(c) for c in columns])
-    return moved.select(*group, *[F.col(f"new{c}").alias(c) for c in columns], F.greatest(*moves).alias("moved"))
+    moved = _nearest(data, centres, group, zs, k).groupBy(*group).agg(
+        *means, *[F.expr(f"max({c}) AS {c}") for c in columns])
+    largest = f"greatest({', '.join(moves)})" if k > 1 else moves[0]
+    return moved.selectExpr(*[f"`{g}`" for g in group], *[f"new{c} AS {c}" for c in columns], f"{largest} AS moved")
 
 
 def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs: Sequence[str],
-                   k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+                   k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4,
+                   group_k: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit k-means separately within each group of ``df`` on the (already
     scaled) columns ``zs``.  ``keys`` identify rows (for the seeding draws).
+    ``group_k`` names a column with each group's own number of clusters, up to
+    ``k``; without it every group gets ``k``.
 
     Returns (labelled rows with ``cluster`` and ``distance``, centres as
     group..., cluster, center array).  Clusters are numbered per group by
@@ -102,12 +113,15 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
         raise ValueError("k-means needs k >= 2")
     ensure_checkpoint_dir(df.sparkSession)
     group = list(group)
-    data = df.select(*group, *keys, *[F.col(z).cast("double").alias(z) for z in zs])
+    data = df.select(*group, *keys, *[F.col(z).cast("double").alias(z) for z in zs],
+                     (F.col(group_k) if group_k else F.lit(k)).alias("_k"))
     data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = _seed_centres(data, group, keys, zs, k, seed)
+        # The centres keep their size, one row per group: measured once.
+        small = data.select(*group).distinct().count() * (8 * k * len(zs) + 64) <= BROADCAST_BYTES
+        centres = _seed_centres(data, group, keys, zs, k, seed, small)
         for _ in range(max_iter):
-            step = _move_centres(data, broadcast_if_small(centres), group, zs, k).checkpoint()
+            step = _settled(_move_centres(data, F.broadcast(centres) if small else centres, group, zs, k), small)
             centres = step.drop("moved")
             if (step.agg(F.max("moved")).first()[0] or 0.0) <= tol * tol:
                 break
@@ -117,7 +131,7 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
     ordered = centres.select(*group, F.array_sort(F.array_compact(F.array(*points))).alias("points")).checkpoint()
     numbered = ordered.select(*group, *[F.get(F.get("points", F.lit(i)), F.lit(t)).alias(c)
                                         for i in range(k) for t, c in enumerate(_centre(i, zs))])
-    labelled = _nearest(df, broadcast_if_small(numbered), group, zs, k).select(
+    labelled = _nearest(df, F.broadcast(numbered) if small else numbered, group, zs, k).select(
         *df.columns, F.col("_i").alias("cluster"), F.sqrt("_sq").alias("distance"))
     return labelled, ordered.select(*group, F.posexplode("points").alias("cluster", "center"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from numscope.functions.validity import RATE_FEATURES
 from numscope.functions.vectors import array_nearest, array_scaled, dot, nearest_center, zscore
+from numscope.operators.joins import broadcast_if_small
 
 SAVED_MODELS_SCHEMA = T.StructType([
     T.StructField("model_id", T.LongType()),
@@ -88,6 +89,19 @@ def latest_per_group(saved_models: DataFrame, group: Sequence[str] = ("state_cod
     return saved_models.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def with_state_model(df: DataFrame, in_force: DataFrame) -> DataFrame:
+    """Give each row the model of its ``state_code``, or the all-province model
+    where its province has none; nulls where there is neither.  ``in_force`` has
+    one model per province (null: all provinces)."""
+    everywhere = F.lit("*")  # stands for the null that joins skip
+    models = in_force.select(F.coalesce("state_code", everywhere).alias("scope"),
+                             "model_id", "features", "means", "stds", "vectors")
+    own = models.select(F.col("scope").alias("state_code"), F.lit(True).alias("has_own"))
+    scoped = df.join(broadcast_if_small(own), "state_code", "left").withColumn(
+        "scope", F.when(F.col("has_own"), F.col("state_code")).otherwise(everywhere))
+    return scoped.join(broadcast_if_small(models), "scope", "left").drop("scope", "has_own")
+
+
 def default_model_id(saved_models: DataFrame, algorithm: str) -> int:
     """The latest all-province model of ``algorithm``."""
     row = (saved_models.filter((F.col("algorithm") == algorithm) & F.col("state_code").isNull())
@@ -170,6 +184,23 @@ def model_rows(spark: SparkSession, model_id: int, algorithm: str, state_code: s
     return m, v
 
 
+def model_rows_per_group(centres: DataFrame, stats: DataFrame, group: str, features: Sequence[str], seed: int,
+                         run: int) -> tuple[DataFrame, DataFrame]:
+    """Registry rows of one k-means model per group, from its centres and its
+    scaler statistics with ``k``.  An id is a hash of run and group: no global
+    numbering pass."""
+    model_id = F.abs(F.xxhash64(F.lit(run), F.coalesce(F.col(group), F.lit(""))))
+    models = stats.select(
+        model_id.alias("model_id"), F.lit("kmeans").alias("algorithm"), F.col(group).alias("state_code"), "k",
+        F.array(*[F.lit(f) for f in features]).alias("features"),
+        F.array(*[F.col(f"m_{f}") for f in features]).alias("means"),
+        F.array(*[F.col(f"s_{f}") for f in features]).alias("stds"),
+        F.lit(seed).alias("seed"), F.current_timestamp().alias("created_at"))
+    vectors = centres.select(model_id.alias("model_id"), F.lit("center").alias("kind"),
+                             F.col("cluster").alias("idx"), F.col("center").alias("vec"))
+    return models.select(*[F.col(f.name).cast(f.dataType) for f in SAVED_MODELS_SCHEMA.fields]), vectors
+
+
 def write_model_rows(path: str, models: DataFrame, vectors: DataFrame) -> None:
     models.write.mode("append").parquet(f"{path}/saved_models")
     vectors.write.mode("append").parquet(f"{path}/model_vectors")

@@ -86,6 +86,30 @@ def append_run(spark: SparkSession, log_path: str, entries: Sequence[tuple[str,
     return run_id
 
 
+def group_runs(fits: DataFrame, centres: DataFrame, group: str, job: str, k: F.Column) -> DataFrame:
+    """Run-log rows for one clustering fit per ``group``, built inside Spark.
+    ``fits`` has a group's silhouette, ``centres`` its cluster numbers and
+    centres.  A run's id is a hash of job and group: no global numbering."""
+    run_id = F.abs(F.xxhash64(F.lit(job), F.col(group)))
+    vec = F.concat(F.lit("["), F.array_join(F.transform("center", lambda x: x.cast("string")), ", "), F.lit("]"))
+
+    def entry(kind: str, key: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(key).alias("key"), value.cast("string").alias("value"))
+
+    base = fits.select(run_id.alias("run_id"), F.inline(F.array(
+        entry("param", "k_clusters", k),
+        entry("metric", "silhouette_score", F.coalesce(F.col("silhouette").cast("string"), F.lit("nan"))),
+        entry("tag", "dataset", F.col(group)),
+        entry("tag", "algorithm", F.lit("kmeans")),
+        entry("tag", "status", F.lit("FINISHED")))))
+    positions = centres.select(run_id.alias("run_id"), F.lit("param").alias("kind"),
+                               F.concat(F.lit("cluster_"), F.col("cluster").cast("string")).alias("key"),
+                               vec.alias("value"))
+    return base.unionByName(positions).select(
+        "run_id", "kind", "key", "value", F.lit(0).cast("bigint").alias("step"),
+        F.current_timestamp().alias("logged_at"))
+
+
 def entries_frame(spark: SparkSession, entries: Sequence[tuple[str, str, str]]) -> DataFrame:
     return spark.createDataFrame(list(entries), "kind string, key string, value string")
 

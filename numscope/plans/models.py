@@ -11,8 +11,8 @@ from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_pca
 from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
-    SAVED_MODELS_SCHEMA, default_model_id, latest_per_group, load_model,
-    model_check, models_frame, score_with_joined_model,
+    default_model_id, latest_per_group, load_model, model_check, model_rows_per_group, models_frame, score_with_joined_model,
+    with_state_model,
 )
 from numscope.operators.silhouette import silhouette_scores
 from numscope.plans.common import current_valid, new_id, write_table
@@ -126,28 +126,11 @@ def cluster_transitions(spark: SparkSession, data_dir: str, model_id: int | None
 
 def score_with_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of C scored with its province's latest k-means model, or the
-    latest all-province model when its province has none."""
-    sm, mv = saved(spark, data_dir)
-    models = models_frame(sm, mv).filter(F.col("algorithm") == "kmeans")
-    latest = latest_per_group(models, ["state_code"])
-    cols = ["model_id", "features", "means", "stds", "vectors"]
-    per_state = broadcast_if_small(latest.filter(F.col("state_code").isNotNull()).select("state_code", *cols))
-    # The all-province model is one row: inline it rather than join it.
-    fb = latest.filter(F.col("state_code").isNull()).select(*cols).limit(1).collect()
-    j = current_valid(spark, data_dir).join(per_state, "state_code", "left")
-    if fb:
-        r = fb[0]
-        lits = {
-            "model_id": F.lit(r["model_id"]).cast("bigint"),
-            "features": F.array(*[F.lit(f) for f in r["features"]]),
-            "means": F.array(*[F.lit(float(v)) for v in r["means"]]),
-            "stds": F.array(*[F.lit(float(v)) for v in r["stds"]]),
-            "vectors": F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in (r["vectors"] or [])]),
-        }
-        use_own = F.col("model_id").isNotNull()
-        j = j.withColumns({c: F.when(use_own, F.col(c)).otherwise(lits[c]) for c in cols})
-    j = j.filter(F.col("model_id").isNotNull())
-    return score_with_joined_model(j).select(*KEY, "model_id", "cluster", "distance")
+    latest all-province model when its province has none.  Rows to which no
+    model applies stay, without a score."""
+    in_force = latest_per_group(all_models(spark, data_dir).filter(F.col("algorithm") == "kmeans"), ["state_code"])
+    scored = score_with_joined_model(with_state_model(current_valid(spark, data_dir), in_force))
+    return scored.select(*KEY, "model_id", "cluster", "distance")
 
 
 # ---- one model per province -------------------------------------------------
@@ -163,31 +146,13 @@ def fit_per_state(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1)
     return labelled, centres, stats
 
 
-def _model_tables(centres: DataFrame, stats: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Registry rows (saved_models, model_vectors) for per-province fits."""
-    # A fresh id per run and province, from a hash: no global numbering pass.
-    run = new_id()
-    ids = stats.select("state_code").withColumn(
-        "model_id", F.abs(F.xxhash64(F.lit(run), F.coalesce(F.col("state_code"), F.lit("")))))
-    models = (stats.join(ids, "state_code").select(
-        "model_id", F.lit("kmeans").alias("algorithm"), "state_code", F.lit(k).alias("k"),
-        F.array(*[F.lit(f) for f in FEATURES]).alias("features"),
-        F.array(*[F.col(f"m_{f}") for f in FEATURES]).alias("means"),
-        F.array(*[F.col(f"s_{f}") for f in FEATURES]).alias("stds"),
-        F.lit(seed).cast("bigint").alias("seed"), F.current_timestamp().alias("created_at")))
-    models = models.select(*[F.col(f.name).cast(f.dataType) for f in SAVED_MODELS_SCHEMA.fields])
-    vectors = centres.join(ids, "state_code").select(
-        "model_id", F.lit("center").alias("kind"), F.col("cluster").alias("idx"), F.col("center").alias("vec"))
-    return models, vectors
-
-
 def cluster_per_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       k: int = 2, seed: int = 1) -> DataFrame:
     """Label every row of C with its province's own two-cluster model and
     save one model per province."""
     folder = run_folder(spark, "cluster_per_state", out_dir)
     labelled, centres, stats = fit_per_state(spark, data_dir, k, seed)
-    models, vectors = _model_tables(centres, stats, k, seed)
+    models, vectors = model_rows_per_group(centres, stats.withColumn("k", F.lit(k)), "state_code", FEATURES, seed, new_id())
     models.write.parquet(f"{folder}/models/saved_models")
     vectors.write.parquet(f"{folder}/models/model_vectors")
     return write_table(labelled.select("state_code", *KEY, "cluster"), f"{folder}/labelled")
@@ -199,7 +164,7 @@ def save_fitted_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     saved model rows."""
     folder = run_folder(spark, "save_fitted_model", out_dir)
     _, centres, stats = fit_per_state(spark, data_dir, k, seed)
-    models, vectors = _model_tables(centres, stats, k, seed)
+    models, vectors = model_rows_per_group(centres, stats.withColumn("k", F.lit(k)), "state_code", FEATURES, seed, new_id())
     models.write.parquet(f"{folder}/saved_models")
     vectors.write.parquet(f"{folder}/model_vectors")
     return spark.read.parquet(f"{folder}/saved_models").select(

@@ -1,9 +1,11 @@
 """Reference SQL (DuckDB dialect) stating exactly what some jobs return,
 over the input tables registered as views under their own names.  The test
-suite runs each file in DuckDB and compares it with the Spark job."""
+suite runs each file in DuckDB and compares it with the Spark job.  A file may
+take in another one's query as ``${name}``."""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -12,4 +14,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\$\{(\w+)\}", lambda m: load(m[1]), text)

@@ -12,7 +12,7 @@ from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_silhouette
 from numscope.operators.models import write_kmeans_model, write_pca_model
 from numscope.operators.silhouette import silhouette_score
-from numscope.plans.common import RUN_LOG_SCHEMA, append_run, kmeans_run_entries, pca_run_entries, write_table
+from numscope.plans.common import append_run, group_runs, kmeans_run_entries, pca_run_entries, write_table
 from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.csv_uploads import parse_uploads, quarantined_lines, scan_types
 from numscope.sources.tables import read_if_exists, read_table
@@ -111,35 +111,11 @@ def cluster_each_upload(spark: SparkSession, data_dir: str, out_dir: str | None
     labelled, centres = grouped_kmeans(scaled, ["file_id"], LINE_KEY, Z, k=k, seed=seed)
     table = write_table(labelled.select(*LINE_KEY, "cluster", *FEATURES), f"{folder}/labelled")
     sil = grouped_silhouette(table, ["file_id"], FEATURES)
-    runs = write_file_runs(sil, centres, k)
+    runs = group_runs(sil, centres, "file_id", "cluster_each_upload", F.lit(k))
     runs.write.parquet(f"{folder}/run_log")
     return table.select(*LINE_KEY, "cluster")
 
 
-def write_file_runs(sil: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Run-log rows for per-file fits, built inside Spark: run_id is a hash
-    of the file id, so no global numbering is needed."""
-    run_id = F.abs(F.xxhash64(F.lit("cluster_each_upload"), F.col("file_id")))
-    now = F.current_timestamp()
-    vec = F.concat(F.lit("["), F.array_join(F.transform("center", lambda x: x.cast("string")), ", "), F.lit("]"))
-    def entry(kind: str, key: str, value):
-        return F.struct(F.lit(kind).alias("kind"), F.lit(key).alias("key"), value.alias("value"))
-
-    base = sil.select("file_id", run_id.alias("run_id"), F.inline(F.array(
-        entry("param", "k_clusters", F.lit(str(k))),
-        entry("metric", "silhouette_score", F.coalesce(F.col("silhouette").cast("string"), F.lit("nan"))),
-        entry("tag", "dataset", F.col("file_id").cast("string")),
-        entry("tag", "algorithm", F.lit("kmeans")),
-        entry("tag", "status", F.lit("FINISHED")))))
-    cents = centres.select(run_id.alias("run_id"), F.lit("param").alias("kind"),
-                           F.concat(F.lit("cluster_"), F.col("cluster").cast("string")).alias("key"),
-                           vec.alias("value"))
-    out = base.drop("file_id").unionByName(cents)
-    return out.select(*[F.col(f.name).cast(f.dataType) if f.name not in ("step", "logged_at") else
-                        (F.lit(0).cast("bigint") if f.name == "step" else now).alias(f.name)
-                        for f in RUN_LOG_SCHEMA.fields])
-
-
 # ---- incremental ingest -------------------------------------------------------
 
 def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:

@@ -9,7 +9,7 @@ if its four features pass the validity rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numscope.functions.validity import RATE_FEATURES, invalid_reason, valid_features
@@ -44,6 +44,13 @@ def current_rates(rates: DataFrame) -> DataFrame:
     )
 
 
+def superseded_at(*keys: str) -> Column:
+    """When the next report of the same keys arrived, null for the last one.  A
+    report was the current one from ``reported_at`` until then; one that others
+    with the same time replaced never was."""
+    return F.lead("reported_at").over(Window.partitionBy(*keys).orderBy("reported_at", "record_id"))
+
+
 def current_valid_rates(rates: DataFrame) -> DataFrame:
     """The fitting table: current rates whose features pass the rules."""
     return current_rates(rates).filter(valid_features())

@@ -85,3 +85,10 @@ def assert_same(actual: tuple[list[str], list[tuple]], expected: tuple[list[str]
     ra, rb = sorted(ra, key=_key), sorted(rb, key=_key)
     for i, (x, y) in enumerate(zip(ra, rb)):
         assert close(x, y, tol), f"row {i}: {x} != {y}"
+
+
+def rate_row(record_id: int, district: int, year: int, day: int = 1, state: str = "AAA", **values) -> tuple:
+    """A made-up report, usable unless ``values`` say otherwise."""
+    v = {"name": f"District {district}", "murder": 5.0, "assault": 100, "urban_pop": 50, "rape": 20.0} | values
+    return (record_id, state, district, v["name"], year, v["murder"], v["assault"], v["urban_pop"], v["rape"],
+            _dt.datetime(2020, 1, 1) + _dt.timedelta(days=day), "api")
