@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 SPACE = np.zeros(256, bool)
@@ -18,22 +20,40 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+PIECE = 1 << 18  # bytes, about, that are hashed at a time
+BREAK = re.compile(rb"[\x09-\x0D ]")
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE and its inverse to the powers 0 to n - 1, kept for the next text."""
-    if len(_powers["up"]) < n:
-        for name, base in (("up", BASE), ("down", INVERSE)):
-            steps = np.full(max(n, 1 << 17), base)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"][:n], _powers["down"][:n]
+    """BASE and its inverse to the powers 0 to n - 1."""
+    if n > 2 * PIECE:  # a single endless word: not worth keeping
+        return _count_up(BASE, n), _count_up(INVERSE, n)
+    return UP[:n], DOWN[:n]
+
+
+def _count_up(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+UP, DOWN = _count_up(BASE, 2 * PIECE), _count_up(INVERSE, 2 * PIECE)
 
 
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end (in bytes) of every word of a text."""
-    data = np.frombuffer(text, np.uint8)
+    """Hash, start and end (in bytes) of every word of a text.  Long texts are
+    taken piece by piece, each up to a white space, to save memory."""
+    data, found, start = np.frombuffer(text, np.uint8), [], 0
+    while start < len(data) or not found:
+        space = BREAK.search(text, start + PIECE)
+        end = space.start() if space else len(data)
+        hashes, starts, ends = _piece_hashes(data[start:end])
+        found.append((hashes, starts + start, ends + start))
+        start = end
+    return tuple(np.concatenate(column) for column in zip(*found)) if len(found) > 1 else found[0]
+
+
+def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.diff(np.concatenate(([True], SPACE[data], [True])).astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     up, down = powers(len(data) + 1)

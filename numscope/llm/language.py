@@ -10,7 +10,7 @@ model knows.  A text's languages are compared by their summed scores.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,12 +21,25 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
+NO_WORD = re.compile(r"[\W\d_]")
+PIECE = 1 << 18
 LETTER = regex.compile(r"\p{L}")
 WHOLE_WORD = 0  # the "n-gram length" of whole words
 CACHED_WORDS = 200_000
 RESULT = "lang_pred string, score double"
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A text in pieces of about ``PIECE`` characters that end with a word, so
+    that the words of a very long text are never all in memory."""
+    start = 0
+    while start < len(text):
+        gap = NO_WORD.search(text, start + PIECE)
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 @dataclass
 class LanguageModel:
     """``scores[terms[n][gram]]`` has one log frequency per language; n = 0
@@ -75,11 +88,14 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability.  ``und`` and 0 for null,
         for texts without a letter, and where nothing was learned."""
-        words = WORDS.findall(text.lower()) if text else []
-        if not words or not self.languages or not (
-                any(map(str.isalpha, words)) or LETTER.search(text)):
+        total, letters = np.zeros(len(self.languages)), False
+        for piece in pieces(text or ""):
+            words = WORDS.findall(piece.lower())
+            letters = letters or bool(words) and (any(map(str.isalpha, words)) or bool(LETTER.search(piece)))
+            if words:
+                total += self.rows_of(words).sum(axis=0)
+        if not letters or not self.languages:
             return UNDETERMINED, 0.0
-        total = self.rows_of(words).sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
@@ -138,7 +154,8 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    # Else Spark may copy the call into every place that uses its result.
+    return predict.asNondeterministic()(text)
 
 
 def _broadcast(model: LanguageModel):

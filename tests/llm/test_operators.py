@@ -6,11 +6,15 @@ column names are part of them."""
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each
+import corpus_pipeline
+from corpus_pipeline import keep_one_of_each, shard
+from numscope.llm import hashing, language
 from numscope.llm.chat import format_windows, read_turns
 from numscope.llm.components import connected_components
 from numscope.llm.decontamination import overlap
@@ -270,3 +274,57 @@ def test_empty_tables(docs):
     assert assign_shards(none, 3, F.lit(1), F.col("text"), F.col("doc_id")).count() == 0
     assert plan_mix(none, F.col("source"), F.lit(1), F.col("doc_id")).count() == 0
     assert learn_languages(none, "text", "source", F.col("doc_id")).languages == []
+
+
+def test_broken_pages_are_read_in_linear_time():
+    """Made-up pages: cut off inside a tag, tags never closed, stray quotes."""
+    start = time.perf_counter()
+    assert main_text("<p>Text, here. <div " + " ".join(f'data-a{i}="v{i}"' for i in range(1000))) == "Text, here."
+    assert main_text("<div>Text, here. " * 10_000) == " ".join(["Text, here."] * 10_000)
+    for broken in ('<div a="b" ', "<script ", "<!x ", '<a "', "<a '\""):
+        main_text(broken * 10_000)
+    assert time.perf_counter() - start < 5
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comment-body", "cookie-banner", "site-footer", "sidebar-right", "ad-slot",
+                                  "related-posts"])
+def test_side_parts_by_part_of_their_name(name):
+    prose = "Long prose, with marks. And more, of it. " * 20
+    side = f'<div class="{name}"><p>{prose}</p></div>'
+    assert main_text(f'<body class="has-sidebar"><article><p>Keep, this.</p>{side}</article>{side}</body>') == "Keep, this."
+    assert main_text('<div class="content with-sidebar"><p>Keep, this.</p></div>') == "Keep, this."
+
+
+def test_long_texts_are_hashed_and_read_in_pieces(monkeypatch):
+    text = " ".join(prose(300))
+    whole, model = hashing.word_hashes(text.encode()), language.LanguageModel(["a", "b"], {0: {w: i % 2 for i, w in enumerate(
+        VOCABULARY)}}, np.log([[0.6, 0.4], [0.3, 0.7]]))
+    predicted = model.predict(text)
+    monkeypatch.setattr(hashing, "PIECE", 16)
+    monkeypatch.setattr(language, "PIECE", 16)
+    for a, b in zip(whole, hashing.word_hashes(text.encode())):
+        assert (a == b).all()
+    assert model.predict(text) == pytest.approx(predicted)
+
+
+def test_repeated_documents_are_apart_in_the_shards(spark):
+    """Made-up documents, each of them twice, as the mix may draw them."""
+    rows = [(i, " ".join(prose(20)), "en", "web", 100) for i in range(200)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    placed = shard(spark, docs, "").orderBy("shard", "slot").collect()
+    assert len(placed) == 400 and placed[0].asDict().keys() == {*docs.columns, "shard", "slot"}
+    beside = sum(a["doc_id"] == b["doc_id"] for a, b in zip(placed, placed[1:]))
+    assert beside < 10
+    assert shard(spark, docs.where("false"), "").count() == 0
+
+
+def test_pipeline_stages(spark, sf0001):
+    """Every stage keeps the columns and finds what it is there for."""
+    out = corpus_pipeline.run(spark, sf0001)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    kept = {r["doc_id"] for r in out.select("doc_id").distinct().collect()}
+    assert {r["shard"] for r in out.select("shard").distinct().collect()} == set(range(8))
+    assert 0.3 * docs.count() < len(kept) < docs.count()
+    letters = docs.where("text RLIKE '[a-z]'").select("doc_id")
+    assert out.join(letters, "doc_id", "left_anti").count() == 0
+    assert corpus_pipeline.drop_contaminated(spark, out.select(docs.columns), sf0001).count() == out.count()
