@@ -41,3 +41,11 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     else under the shared checkpoint folder.  Never reused across runs."""
     base = out_dir.rstrip("/") if out_dir else checkpoint_root(spark) + "/numscope"
     return f"{base}/{job}/{uuid.uuid4().hex}"
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.  It does so
+    once the Spark driver's garbage collector finds their plans unused, which
+    by default it looks for every half hour: too late for a job that moves as
+    much data as it reads, several times."""
+    spark.sparkContext._jvm.System.gc()
