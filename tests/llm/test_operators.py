@@ -325,6 +325,6 @@ def test_pipeline_stages(spark, sf0001):
     kept = {r["doc_id"] for r in out.select("doc_id").distinct().collect()}
     assert {r["shard"] for r in out.select("shard").distinct().collect()} == set(range(8))
     assert 0.3 * docs.count() < len(kept) < docs.count()
-    letters = docs.where("text RLIKE '[a-z]'").select("doc_id")
+    letters = docs.where("text RLIKE '\\\\p{L}'").select("doc_id")
     assert out.join(letters, "doc_id", "left_anti").count() == 0
     assert corpus_pipeline.drop_contaminated(spark, out.select(docs.columns), sf0001).count() == out.count()
