@@ -20,16 +20,15 @@ from numscope.operators.features import (
     assemble_long, fit_scaler, group_scaler_stats, long_stats_frame, select_features,
     standardize_by_group,
 )
+from numscope.operators.keyed_table import merge_latest, read_keyed
 from numscope.operators.silhouette import silhouette_score, silhouette_scores, with_silhouette
 from numscope.plans.common import (
     append_run, current_valid, entries_frame, hash_fraction, kmeans_run_entries,
     pca_run_entries, rates, write_table,
 )
 from numscope.session import ensure_checkpoint_dir, run_folder
-from numscope.sources.rates import (
-    current_rates, distinct_records, valid_records,
-)
-from numscope.sources.tables import read_if_exists
+from numscope.sources.rates import RATE_COLUMNS, distinct_records, latest_report, valid_records
+from numscope.sources.tables import DISTRICT_RATES_SCHEMA
 
 FEATURES = list(RATE_FEATURES)
 Z = [f"z_{f}" for f in FEATURES]
@@ -63,25 +62,18 @@ def dedupe_exact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(rates(spark, data_dir))
 
 
-def merge_current(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert: per (district_id, year) keep the latest reported_at (tie:
-    larger record_id) of the table and the new rows.  Merging by report
-    time, not arrival, makes late rows harmless and a repeated merge a
-    no-op."""
-    both = incoming if existing is None else existing.unionByName(incoming)
-    return current_rates(both)
+def merge_current(folder: str, reports: DataFrame) -> int:
+    """Merge reports into a table of current rates: per district and year the
+    latest by ``reported_at`` (tie: larger record_id), however late it comes."""
+    return merge_latest(folder, reports.select(*RATE_COLUMNS), KEY, latest_report())
 
 
 def current_rates_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge all delivered records into the current table in ``table_dir``,
-    keyed by district and year.  Each merge commits a new version (``v=<n>``);
-    readers of the version before are not disturbed.  Without ``table_dir`` a
-    new table is started."""
+    keyed by district and year.  Without ``table_dir`` a new table is started."""
     folder = table_dir or run_folder(spark, "current_rates")
-    written = read_if_exists(spark, folder)
-    last = -1 if written is None else written.agg(F.max("v")).first()[0]
-    existing = None if written is None else written.filter(F.col("v") == last).drop("v")
-    return write_table(merge_current(existing, rates(spark, data_dir)), f"{folder}/v={last + 1}")
+    merge_current(folder, rates(spark, data_dir))
+    return read_keyed(spark, folder, DISTRICT_RATES_SCHEMA)
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:

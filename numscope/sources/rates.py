@@ -20,6 +20,11 @@ RATE_COLUMNS = (
 )
 
 
+def latest_report() -> list[Column]:
+    """The order in which the report that counts comes first."""
+    return [F.col("reported_at").desc(), F.col("record_id").desc()]
+
+
 def distinct_records(rates: DataFrame) -> DataFrame:
     """One row per record_id.  Resends are exact copies, so a hash aggregate on
     all columns (partial aggregation before the shuffle) removes them."""
@@ -38,10 +43,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 
 def current_rates(rates: DataFrame) -> DataFrame:
     """Per (district_id, year) the latest report, valid or not."""
-    return latest_per_key(
-        rates, ["district_id", "year"],
-        [F.col("reported_at").desc(), F.col("record_id").desc()],
-    )
+    return latest_per_key(rates, ["district_id", "year"], latest_report())
 
 
 def superseded_at(*keys: str) -> Column:

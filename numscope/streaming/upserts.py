@@ -1,33 +1,20 @@
 """Keeping the current rate table up to date from a stream of reports.
 
-Each micro-batch is reduced to its latest report per (district_id, year)
-and appended as one segment of a change log (``batch_id=<n>``, overwritten
-on replay).  The current table is the latest row per key over all
-segments: "latest by (reported_at, record_id)" is associative, commutative
-and idempotent, so segments may arrive in any order and batch sizes, and a
-replayed or repeated batch changes nothing.  :func:`compact` folds the log
-into a snapshot when it grows.
+Each micro-batch is merged into a table with one row per district and year (see
+:mod:`numscope.operators.keyed_table`).  "Latest by (reported_at, record_id)"
+gives the same table in whatever order and batches reports arrive, and a batch
+that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from numscope.operators.keyed_table import read_keyed
+from numscope.plans.rates import merge_current
 from numscope.session import run_folder
-from numscope.sources.rates import current_rates
 from numscope.sources.tables import DISTRICT_RATES_SCHEMA
-from numscope.streaming.runner import read_batches, read_stream, run_available, write_batch
-
-
-def current_view(spark: SparkSession, folder: str) -> DataFrame:
-    log = read_batches(spark, f"{folder}/log", DISTRICT_RATES_SCHEMA)
-    return current_rates(log).select(*DISTRICT_RATES_SCHEMA.names)
-
-
-def compact(spark: SparkSession, folder: str, snapshot: str) -> DataFrame:
-    """Write the current view as a standalone snapshot table."""
-    current_view(spark, folder).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+from numscope.streaming.runner import read_stream, run_available
 
 
 def stream_upsert_rates(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -35,9 +22,6 @@ def stream_upsert_rates(spark: SparkSession, data_dir: str, state_dir: str | Non
     folder = state_dir.rstrip("/") if state_dir else run_folder(spark, "stream_upsert_rates")
     src = read_stream(spark, DISTRICT_RATES_SCHEMA, data_dir=data_dir, table="district_rates",
                       path=input_path, max_files_per_trigger=max_files)
-
-    def handle(batch, batch_id):
-        write_batch(current_rates(batch), f"{folder}/log", batch_id)
-
-    run_available(src, handle, f"{folder}/checkpoint", output_mode="append")
-    return current_view(spark, folder)
+    run_available(src, lambda batch, _: merge_current(f"{folder}/current", batch) and None, f"{folder}/checkpoint",
+                  output_mode="append")
+    return read_keyed(spark, f"{folder}/current", DISTRICT_RATES_SCHEMA)

@@ -6,9 +6,13 @@ import os
 
 from pyspark.sql import types as T
 
+from numscope.operators.keyed_table import read_keyed
 from numscope.plans.rates import current_rates_upsert, merge_current
 from numscope.sources.csv_files import read_csv
-from numscope.sources.tables import read_table
+from numscope.sources.rates import current_rates
+from numscope.sources.tables import DISTRICT_RATES_SCHEMA, read_table
+
+from .frames import rate_row
 
 
 def test_csv_with_blank_header_cell(spark, scratch):
@@ -33,22 +37,43 @@ def test_csv_with_blank_header_cell(spark, scratch):
     assert declared.count() == 4
 
 
-def test_merge_is_idempotent_and_order_free(spark, sf0001):
+def test_merge_is_idempotent_and_order_free(spark, sf0001, scratch):
     rates = read_table(spark, sf0001, "district_rates")
-    once = merge_current(None, rates)
-    twice = merge_current(once, rates)
     halves = rates.randomSplit([0.5, 0.5], seed=3)
-    late_first = merge_current(merge_current(None, halves[1]), halves[0])
-    key = ["district_id", "year", "record_id"]
-    for other in (twice, late_first):
-        assert other.count() == once.count()
-        assert other.select(*key).subtract(once.select(*key)).count() == 0
+    tables = {"once": [rates], "twice": [rates, rates], "late first": [halves[1], halves[0]]}
+    for name, merges in tables.items():
+        for rows in merges:
+            merge_current(f"{scratch}/{name}", rows)
+    want = current_rates(rates)
+    for name in tables:
+        got = read_keyed(spark, f"{scratch}/{name}", DISTRICT_RATES_SCHEMA)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_upsert_merges_into_the_existing_table(spark, sf0001, scratch):
-    table = os.path.join(scratch, "current")
-    first = current_rates_upsert(spark, sf0001, table_dir=table)
-    again = current_rates_upsert(spark, sf0001, table_dir=table)
+    first = current_rates_upsert(spark, sf0001, table_dir=scratch)
+    again = current_rates_upsert(spark, sf0001, table_dir=scratch)
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
-    versions = {r["v"] for r in spark.read.parquet(table).select("v").distinct().collect()}
-    assert versions == {0, 1}
+
+
+def test_merge_rewrites_touched_buckets_only(spark, scratch):
+    """Made-up reports; one arrives late and one is newer."""
+    def merge(*rows):
+        return merge_current(scratch, spark.createDataFrame(list(rows), DISTRICT_RATES_SCHEMA))
+
+    def table():
+        return {r["district_id"]: r["record_id"] for r in read_keyed(spark, scratch, DISTRICT_RATES_SCHEMA).collect()}
+
+    assert merge() == 0 and table() == {}
+    assert merge(*[rate_row(i, i, 2000, day=5) for i in range(300)]) > 50
+    assert merge(rate_row(1000, 7, 2000, day=9), rate_row(1001, 7, 2000, day=8)) == 1
+    assert merge(rate_row(1002, 8, 2000, day=1)) == 1  # late: the newer report stays
+    want = {i: i for i in range(300)} | {7: 1000}
+    assert table() == want
+
+    # A merge that stopped before its commit left files that nothing refers to.
+    stopped = spark.createDataFrame([rate_row(1003, 9, 2000, day=9)], DISTRICT_RATES_SCHEMA)
+    stopped.write.parquet(f"{scratch}/merge-4-stopped/bucket=0")
+    assert table() == want
+    merge(rate_row(1004, 9, 2000, day=10))
+    assert table() == want | {9: 1004}
