@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,29 +124,39 @@ def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return read_if_exists(spark, f"{state_dir}/manifest")
 
 
-def ingest_increment(spark: SparkSession, src: DataFrame, state_dir: str, files_per_batch: int = 1000) -> bool:
-    """Parse the next ``files_per_batch`` files not yet done, in upload
-    order (uploaded_at, then file_id).  Returns False when none are left.
+def ingest_pending(spark: SparkSession, src: DataFrame, state_dir: str, files_per_batch: int = 1000,
+                   stop_after: int | None = None) -> int:
+    """Parse the files not yet done in upload order, in batches of about
+    ``files_per_batch``; files of the same moment share a batch.  Returns the
+    number of batches done, at most ``stop_after``.
 
-    A batch writes its rows and quarantine under batch=<n> (overwriting any
-    half-written attempt of the same n), then its manifest entry last: the
-    manifest is the commit, so a stop at any point loses or repeats
-    nothing.  Files are taken whole."""
+    The lines are first dealt out to the batches in one pass, so that a batch
+    reads its own lines only.  It writes its rows and quarantine under
+    batch=<n> (overwriting any half-written attempt of the same n), then its
+    manifest entry: the manifest is the commit, so a stop at any point loses or
+    repeats nothing."""
     done = _committed(spark, state_dir)
-    batch_no = 0 if done is None else done.agg(F.countDistinct("batch")).first()[0]
-    files = src.filter(F.col("line_no") == 1).select("file_id", "uploaded_at")
+    files = src.filter(F.col("line_no") == 1).select("file_id", F.unix_micros("uploaded_at").alias("moment"))
     if done is not None:
         files = files.join(done.select("file_id"), "file_id", "left_anti")
-    picked = files.orderBy("uploaded_at", "file_id").limit(files_per_batch).select("file_id")
-    ids = [r[0] for r in picked.collect()]
-    if not ids:
-        return False
-    chosen = spark.createDataFrame([(i,) for i in ids], "file_id bigint")
-    part = src.join(F.broadcast(chosen), "file_id")
-    parse_uploads(part).write.mode("overwrite").parquet(f"{state_dir}/rows/batch={batch_no}")
-    quarantined_lines(part).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_no}")
-    chosen.write.mode("overwrite").parquet(f"{state_dir}/manifest/batch={batch_no}")
-    return True
+    n_batches = math.ceil(files.count() / files_per_batch)
+    if not n_batches:
+        return 0
+    shares = [i / n_batches for i in range(1, n_batches)] or [1.0]
+    cuts = files.agg(F.percentile_approx("moment", shares, 100 * n_batches)).first()[0] or []
+    part = F.size(F.filter(F.lit(cuts), lambda c: c < F.col("moment")))
+    staged = run_folder(spark, "staged", state_dir)
+    (src.join(files.select("file_id", part.alias("part")), "file_id")
+     .repartition("part", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(16)))
+     .write.partitionBy("part").parquet(staged))
+    parts = sorted(r[0] for r in spark.read.parquet(staged).select("part").distinct().collect())[:stop_after]
+    first = 0 if done is None else done.agg(F.max("batch")).first()[0] + 1
+    for batch, number in enumerate(parts, first):
+        own = spark.read.schema(src.schema).parquet(f"{staged}/part={number}")
+        parse_uploads(own).write.mode("overwrite").parquet(f"{state_dir}/rows/batch={batch}")
+        quarantined_lines(own).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch}")
+        own.select("file_id").distinct().coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/manifest/batch={batch}")
+    return len(parts)
 
 
 def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -164,9 +176,6 @@ def incremental_csv_ingest(spark: SparkSession, data_dir: str, state_dir: str |
     the manifest, as a restarted job would."""
     state_dir = state_dir or run_folder(spark, "incremental_csv_ingest")
     src = lines(spark, data_dir)
-    n = 0
-    while (stop_after is None or n < stop_after) and ingest_increment(spark, src, state_dir, files_per_batch):
-        n += 1
-    while ingest_increment(spark, src, state_dir, files_per_batch):
-        pass
+    ingest_pending(spark, src, state_dir, files_per_batch, stop_after)
+    ingest_pending(spark, src, state_dir, files_per_batch)
     return ingested_rows(spark, state_dir)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from numscope.operators.clustering import cluster_summary, fit_kmeans
@@ -96,3 +99,39 @@ def test_compare_tables(spark, sf0001):
     keys = sorted((r.algorithm, r.k, r.metric) for r in fits)
     assert keys == [("kmeans", 2, "silhouette_score"), ("kmeans", 3, "silhouette_score"), ("kmeans", 4, "silhouette_score"),
                     ("pca", 1, "pca_expl_var_0"), ("pca", 2, "pca_expl_var_0"), ("pca", 2, "pca_expl_var_1")]
+
+
+def test_clustering_job_labels_records_and_saves(spark, sf0001, scratch):
+    rows = rates.cluster_district_rates(spark, sf0001, out_dir=scratch).collect()
+    points, labels = np.array([[r[z] for z in Z] for r in rows]), np.array([r["cluster"] for r in rows])
+    assert len(rows) == rates.current_valid(spark, sf0001).count()
+    assert np.allclose(points.mean(axis=0), 0) and np.allclose(points.std(axis=0, ddof=1), 1)
+    check_nearest_member_mean(points, labels)
+
+    (folder,) = os.listdir(f"{scratch}/cluster_district_rates")
+    folder = f"{scratch}/cluster_district_rates/{folder}"
+    logged = {r["key"]: r["value"] for r in spark.read.parquet(f"{folder}/run_log").collect()}
+    labelled = spark.read.parquet(f"{folder}/labelled")
+    assert float(logged["silhouette_score"]) == pytest.approx(rates.raw_silhouette(labelled))
+    centres = np.array([[float(v) for v in logged[f"cluster_{i}"].strip("[]").split(",")] for i in range(2)])
+    saved = PipelineModel.load(f"{folder}/model").stages[-1].clusterCenters()
+    assert np.allclose(sorted(map(tuple, saved)), centres)
+    assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+
+
+def test_reported_centres_are_the_means_of_their_rows(spark, sf0001):
+    found = {(r["cluster"], r["feature"]): r["center"] for r in rates.kmeans_centers(spark, sf0001).collect()}
+    centres = np.array([[found[i, f] for f in FEATURES] for i in range(2)])
+    check_lexicographic(centres)
+    points = np.array([list(r)[2:] for r in rates.standardize(spark, sf0001).collect()])
+    labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.abs(np.array([points[labels == i].mean(axis=0) for i in range(2)]) - centres).max() < 0.02
+
+
+def test_stability_compares_with_the_first_fit(spark, sf0001):
+    out = rates.kmeans_seed_stability(spark, sf0001, runs=((1, None), (2, 3))).collect()
+    n = rates.current_valid(spark, sf0001).count()
+    assert [r["seed"] for r in out] == [1, 2] and all(sum(r["sizes"]) == n and r["n_clusters"] == 2 for r in out)
+    assert (out[0]["agreement"], out[0]["max_center_shift"]) == (1.0, 0.0)
+    alike = out[1]["agreement"] * n
+    assert alike <= n - max(abs(a - b) for a, b in zip(out[0]["sizes"], out[1]["sizes"]))

@@ -33,3 +33,10 @@ def test_profile_clusters_cover_complete_rows(spark, sf0001):
     complete = profiles.expand_profile_vectors(spark, sf0001).filter(F.col("complete")).count()
     assert sum(r.size for r in rows) == complete
     assert [r.cluster for r in sorted(rows, key=lambda r: r.cluster)] == list(range(len(rows)))
+
+
+def test_embedding_variance_equals_the_correlation_spectrum(spark, sf0001):
+    x = np.array([r[0] for r in spark.read.parquet(f"{sf0001}/embeddings.parquet").select("embedding").collect()])
+    values = np.linalg.eigvalsh(np.corrcoef(x.T))[::-1]
+    got = profiles.embedding_pca_variance(spark, sf0001).orderBy("component").collect()
+    assert np.allclose([r["ratio"] for r in got], values[:len(got)] / values.sum()) and got

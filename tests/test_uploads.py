@@ -6,6 +6,8 @@ import csv
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from numscope.plans import uploads
 from numscope.sources.csv_uploads import parse_uploads, quarantined_lines, scan_types
 from numscope.sources.tables import CSV_LINES_SCHEMA
@@ -106,11 +108,15 @@ def test_scan_types(spark):
 
 def test_incremental_ingest_restarts_without_gaps(spark, sf0001, scratch):
     src = uploads.lines(spark, sf0001)
-    assert uploads.ingest_increment(spark, src, scratch, files_per_batch=3)
+    assert uploads.ingest_pending(spark, src, scratch, files_per_batch=3, stop_after=1) == 1
     # a stopped run: rows of a half-written next batch without its manifest entry
     uploads.parse_uploads(src).limit(5).write.parquet(f"{scratch}/rows/batch=1")
-    while uploads.ingest_increment(spark, src, scratch, files_per_batch=3):
-        pass
+    first = spark.read.parquet(f"{scratch}/manifest").select("file_id")
+    assert uploads.ingest_pending(spark, src, scratch, files_per_batch=3) >= 1
+    assert uploads.ingest_pending(spark, src, scratch, files_per_batch=3) == 0
+    uploaded = src.select("file_id", "uploaded_at").distinct()
+    latest = uploaded.join(first, "file_id").agg(F.max("uploaded_at")).first()[0]
+    assert uploaded.join(first, "file_id", "left_anti").agg(F.min("uploaded_at")).first()[0] >= latest
     got = sorted((r.file_id, r.line_no) for r in uploads.ingested_rows(spark, scratch).collect())
     want = sorted((r.file_id, r.line_no) for r in parse_uploads(src).collect())
     assert got == want
