@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from numscope.functions.validity import RATE_FEATURES
+from numscope.functions.vectors import array_sq_distance
 from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_pca
 from numscope.operators.joins import broadcast_if_small
@@ -133,6 +134,26 @@ def score_with_state_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY, "model_id", "cluster", "distance")
 
 
+def explain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rates place each row of C in its segment rather than in the next
+    nearest one.  A rate's pull is how much closer it is to the own centre than
+    to the runner-up's, in squared scaled units; the pulls add up to ``margin``.
+    Without a model or a second centre there is nothing to explain: nulls."""
+    in_force = latest_per_group(all_models(spark, data_dir).filter(F.col("algorithm") == "kmeans"), ["state_code"])
+    scored = score_with_joined_model(with_state_model(current_valid(spark, data_dir), in_force))
+    away = F.expr(f"transform(vectors, (v, i) -> named_struct('sq', {array_sq_distance('_z', 'v')}, 'i', i))")
+    others = F.filter(away, lambda a: a["i"] != F.col("cluster"))
+    found = scored.withColumn("runner_up", F.array_min(others)["i"])
+    pulls = F.expr("map_from_arrays(features, transform(_z, (z, j) -> "
+                   "power(z - vectors[runner_up][j], 2) - power(z - vectors[cluster][j], 2)))")
+    explained = found.withColumn("pulls", F.when(F.col("runner_up").isNotNull(), pulls))
+    each = {f: F.when(F.col("pulls").isNotNull(), F.coalesce(F.try_element_at("pulls", F.lit(f)), F.lit(0.0))) for f in FEATURES}
+    out = explained.select(*KEY, "model_id", "cluster", "runner_up", *[p.alias(f"pull_{f}") for f, p in each.items()])
+    names = [f"pull_{f}" for f in FEATURES]
+    main = F.coalesce(*[F.when(F.col(n) == F.greatest(*names), F.lit(f)) for n, f in zip(names, FEATURES)])
+    return out.withColumn("margin", sum((F.col(n) for n in names[1:]), F.col(names[0]))).withColumn("main_rate", main)
+
+
 # ---- one model per province -------------------------------------------------
 
 def fit_per_state(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numscope.functions.validity import valid_features
+from numscope.functions.validity import RATE_FEATURES, invalid_reason, valid_features
 from numscope.operators.models import model_check, models_frame
 from numscope.sources.csv_uploads import quarantined_lines
 from numscope.sources.rates import validate_records
@@ -45,3 +47,37 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                    .select(F.lit(source).alias("source"), "reason", "n"))
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def utc_day(time: str) -> Column:
+    """The date of a moment in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
+def quarantine_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source, reason, day, n: rejected data by the day it arrived, to see when a
+    source starts sending bad data.  A request is judged by its first arrival; of
+    several at that moment a faultless one counts, else the first reason."""
+    tables = {t: read_table(spark, data_dir, t) for t in (
+        "district_rates", "csv_lines", "run_log", "rate_stream", "saved_models", "model_vectors")}
+    known = tables["saved_models"].select("model_id", F.lit(True).alias("known"))
+    fault = (F.when(F.col("model_id").isNull(), F.struct(F.lit(1), F.lit("no_model")))
+             .when(F.col("known").isNull(), F.struct(F.lit(2), F.lit("unknown_model")))
+             .when(~valid_features(), F.struct(F.lit(3), F.lit("invalid_features")))
+             .otherwise(F.struct(F.lit(0), F.lit(None).cast("string"))))
+    requests = (tables["rate_stream"].join(F.broadcast(known), "model_id", "left")
+                .groupBy("msg_id").agg(F.min(F.struct("arrival_time", fault.alias("fault"))).alias("r")))
+    uploads = tables["csv_lines"].groupBy("file_id").agg(F.min("uploaded_at").alias("at"))
+    models = model_check(models_frame(tables["saved_models"], tables["model_vectors"]))
+    parts = {
+        "district_rates": tables["district_rates"].select("record_id", *RATE_FEATURES, F.col("reported_at").alias("at"))
+        .distinct().select(invalid_reason().alias("reason"), "at"),
+        "csv_lines": quarantined_lines(tables["csv_lines"]).join(uploads, "file_id").select("reason", "at"),
+        "run_log": tables["run_log"].select(bad_reason().alias("reason"), F.col("logged_at").alias("at")),
+        "rate_stream": requests.select(F.col("r.fault.col2").alias("reason"), F.col("r.arrival_time").alias("at")),
+        "saved_models": models.join(tables["saved_models"], "model_id").select("reason", F.col("created_at").alias("at")),
+    }
+    day = utc_day("at").alias("day")
+    days = [df.where("reason IS NOT NULL").groupBy(F.lit(source).alias("source"), "reason", day).agg(
+        F.count("*").alias("n")) for source, df in parts.items()]
+    return reduce(DataFrame.unionByName, days)

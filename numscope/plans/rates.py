@@ -9,7 +9,7 @@ from __future__ import annotations
 import random
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from numscope.functions.validity import NAN_FEATURES, RATE_FEATURES
@@ -27,7 +27,7 @@ from numscope.plans.common import (
     pca_run_entries, rates, write_table,
 )
 from numscope.session import ensure_checkpoint_dir, run_folder
-from numscope.sources.rates import RATE_COLUMNS, distinct_records, latest_report, valid_records
+from numscope.sources.rates import RATE_COLUMNS, distinct_records, latest_report, superseded_at, valid_records
 from numscope.sources.tables import DISTRICT_RATES_SCHEMA
 
 FEATURES = list(RATE_FEATURES)
@@ -76,6 +76,21 @@ def current_rates_upsert(spark: SparkSession, data_dir: str, table_dir: str | No
     return read_keyed(spark, folder, DISTRICT_RATES_SCHEMA)
 
 
+def rates_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every report with the time span in which it was the current one, so that
+    the data behind an earlier fit can be read again.
+
+    The reports are merged into the table in ``table_dir`` by district, year and
+    time of arrival.  Spans and version numbers follow from these and are worked
+    out on reading, so late reports need no rewriting of their neighbours."""
+    folder = table_dir or run_folder(spark, "rates_history")
+    merge_latest(folder, rates(spark, data_dir).select(*RATE_COLUMNS), [*KEY, "reported_at"], latest_report())
+    version = F.row_number().over(Window.partitionBy(*KEY).orderBy("reported_at"))
+    return read_keyed(spark, folder, DISTRICT_RATES_SCHEMA).select(
+        *KEY, version.alias("version"), F.col("reported_at").alias("valid_from"), superseded_at(*KEY).alias("valid_to"),
+        "record_id", "state_code", "district_name", *FEATURES, "source")
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # Resends are exact copies, so the id and the features identify a record.
     recs = rates(spark, data_dir).select("record_id", *FEATURES).distinct()

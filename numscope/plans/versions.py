@@ -15,6 +15,7 @@ from numscope.operators.models import (
     latest_per_group, model_rows_per_group, models_frame, score_with_joined_model, value_map,
 )
 from numscope.plans.common import current_valid, group_runs, new_id, rates, write_table
+from numscope.plans.quality import utc_day
 from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.rates import superseded_at
 from numscope.sources.tables import read_if_exists, read_table
@@ -82,6 +83,71 @@ def _moments_before(time: str) -> Column:
     return F.when(F.col(time).isNotNull(), F.size(F.filter("moments", lambda m: m < F.col(time))))
 
 
+def overturned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that a saved k-means model gave to the data known when it was
+    saved, and that later reports overturned: by another label, or by values
+    that can't be labelled (null).  Only reports that were superseded are
+    compared, each with the models saved while it was in force."""
+    models = models_frame(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_vectors")).where(
+        "algorithm = 'kmeans'").select(F.coalesce("state_code", F.lit(ALL)).alias("scope"), "model_id", "created_at",
+                                       "features", "means", "stds", "vectors")
+    fields = [*FEATURES, "record_id", "reported_at"]
+
+    def newest(*keys: str) -> Column:
+        history = Window.partitionBy(*keys).orderBy("reported_at", "record_id")
+        return F.last(F.struct(*fields)).over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    spans = rates(spark, data_dir).select("state_code", *KEY, *fields).withColumns({
+        "until": superseded_at(*KEY), "new": newest(*KEY)}).withColumns({
+            "until_here": superseded_at("state_code", *KEY), "new_here": newest("state_code", *KEY)})
+    scoped = spans.where(valid_features()).select(*KEY, value_map().alias("x"), F.col("reported_at").alias("since"), F.inline(F.array(
+        F.struct(F.col("state_code").alias("scope"), F.col("until_here").alias("until"), F.col("new_here").alias("new")),
+        F.struct(F.lit(ALL).alias("scope"), "until", "new")))).where("since < until")
+    known = scoped.join(broadcast_if_small(models), "scope").where("created_at >= since AND created_at < until")
+    after = F.when(valid_features("new."), F.create_map(*[
+        v for f in FEATURES for v in (F.lit(f), F.col(f"new.{f}").cast("double"))]))
+    scaled = known.withColumn("y", after).withColumns({
+        f"z{v}": F.expr(scaled_sql(v, "features", "means", "stds")) for v in ("x", "y")})
+    labels = scaled.select("model_id", *KEY, F.expr(nearest_sql("zx", "vectors"))["idx"].alias("old_cluster"), F.when(
+        F.col("y").isNotNull(), F.expr(nearest_sql("zy", "vectors"))["idx"]).alias("new_cluster"), "new.record_id", "new.reported_at")
+    return labels.where("NOT old_cluster <=> new_cluster")
+
+
+def request_drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the requests sent to a saved k-means model still
+    fall into its clusters in the same shares as the data it could have been
+    fitted on.  ``drift`` is half the sum of the differences: 0 for equal shares,
+    1 for clusters without overlap."""
+    tables = {t: read_table(spark, data_dir, t) for t in ("saved_models", "model_vectors", "rate_stream")}
+    models = models_frame(tables["saved_models"], tables["model_vectors"]).where("algorithm = 'kmeans'").select(
+        F.coalesce("state_code", F.lit(ALL)).alias("scope"), "model_id", "created_at", "features", "means", "stds", "vectors")
+    first = tables["rate_stream"].groupBy("msg_id").agg(F.min_by(
+        F.struct("model_id", "event_time", *FEATURES), "arrival_time").alias("r")).select("r.*").where(valid_features())
+    month = F.trunc(utc_day("event_time"), "month").alias("month")
+    requests = score_with_joined_model(first.join(broadcast_if_small(models), "model_id")).groupBy(
+        "model_id", month, "cluster").agg(F.count("*").alias("n_requests"))
+
+    spans = rates(spark, data_dir).select("state_code", *KEY, *FEATURES, "reported_at", "record_id").withColumn(
+        "until", superseded_at(*KEY)).withColumn("until_here", superseded_at("state_code", *KEY)).where(valid_features())
+    scoped = spans.select(*FEATURES, F.col("reported_at").alias("since"), F.inline(F.array(
+        F.struct(F.col("state_code").alias("scope"), F.col("until_here").alias("until")),
+        F.struct(F.lit(ALL).alias("scope"), "until"))))
+    known = scoped.join(broadcast_if_small(models), "scope").where("created_at >= since AND (until IS NULL OR created_at < until)")
+    training = score_with_joined_model(known).groupBy("model_id", "cluster").agg(F.count("*").alias("n_training"))
+
+    # From here on, a row per model, month and cluster.
+    each = (requests.select("model_id", "month").distinct()
+            .join(models.select("model_id", F.posexplode("vectors").alias("cluster", "centre")).drop("centre"), "model_id")
+            .join(requests, ["model_id", "month", "cluster"], "left").join(training, ["model_id", "cluster"], "left")
+            .fillna(0, ["n_requests", "n_training"]))
+    shown = Window.partitionBy("model_id", "month")
+    total = F.sum("n_training").over(shown)
+    shares = each.withColumns({"share_requests": F.col("n_requests") / F.sum("n_requests").over(shown),
+                               "share_training": F.when(total > 0, F.try_divide("n_training", total))})
+    return shares.select("model_id", "month", "cluster", "n_requests", "share_requests", "share_training", (F.sum(
+        F.abs(F.col("share_requests") - F.col("share_training"))).over(shown) / 2).alias("drift"))
+
+
 # ---- choosing k and replacing models ---------------------------------------------
 
 def silhouette_per_state_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(2, 9)),

@@ -34,3 +34,11 @@ def test_drift_by_year_fits_every_year(spark, sf0001):
     k = models.load_model(models.models_frame(sm, mv), models.default_model_id(sm, "kmeans"), "kmeans").k
     assert max(np.bincount([r.year for r in out])) <= k
     assert c.select(F.countDistinct("year")).first()[0] == len(per_year)
+
+
+def test_days_add_up_to_the_summary(spark, sf0001):
+    by_day = quality.quarantine_by_day(spark, sf0001)
+    summary = {(r["source"], r["reason"]): r["n"] for r in quality.quarantine_summary(spark, sf0001).collect()}
+    assert {(r["source"], r["reason"]): r["n"] for r in by_day.groupBy("source", "reason").agg(
+        F.sum("n").alias("n")).collect()} == summary
+    assert by_day.count() == by_day.select("source", "reason", "day").distinct().count()

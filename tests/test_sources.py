@@ -7,7 +7,7 @@ import os
 from pyspark.sql import types as T
 
 from numscope.operators.keyed_table import read_keyed
-from numscope.plans.rates import current_rates_upsert, merge_current
+from numscope.plans.rates import current_rates_upsert, merge_current, rates_history
 from numscope.sources.csv_files import read_csv
 from numscope.sources.rates import current_rates
 from numscope.sources.tables import DISTRICT_RATES_SCHEMA, read_table
@@ -77,3 +77,19 @@ def test_merge_rewrites_touched_buckets_only(spark, scratch):
     assert table() == want
     merge(rate_row(1004, 9, 2000, day=10))
     assert table() == want | {9: 1004}
+
+
+def test_history_takes_late_reports(spark, scratch):
+    """Made-up reports of one district and year, delivered out of order; two
+    share a moment."""
+    def history(*rows):
+        folder = f"{scratch}/in-{rows[0][0]}"
+        spark.createDataFrame(list(rows), DISTRICT_RATES_SCHEMA).write.parquet(f"{folder}/district_rates.parquet")
+        got = rates_history(spark, folder, f"{scratch}/history").orderBy("version").collect()
+        assert [r["version"] for r in got] == list(range(1, len(got) + 1))
+        assert [r["valid_to"] for r in got] == [*[r["valid_from"] for r in got[1:]], None]
+        return [r["record_id"] for r in got]
+
+    assert history(rate_row(1, 7, 2000, day=9), rate_row(2, 7, 2000, day=3)) == [2, 1]
+    assert history(rate_row(3, 7, 2000, day=5, murder=-1.0), rate_row(4, 7, 2000, day=9)) == [2, 3, 4]
+    assert history(rate_row(0, 7, 2000, day=9), rate_row(2, 7, 2000, day=3)) == [2, 3, 4]
