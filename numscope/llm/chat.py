@@ -40,9 +40,11 @@ def format_windows(turns: DataFrame, *, budget: int = 1024, history_turns: int =
     this is the window that the turn belongs to) and ``loss``: the spans
     (start from 1, length in code points) of new assistant texts.
 
-    The new turns of a window have at most ``budget`` tokens together, unless
-    one turn alone has more.  Up to ``history_turns`` earlier turns with
-    ``history_tokens`` at most are repeated.  Null texts and roles count as
+    A window has at most ``budget`` tokens: its new turns, the system turn, and
+    up to ``history_turns`` earlier turns with ``history_tokens`` at most, or a
+    quarter of the budget if that is less.  Only a turn that alone is longer than
+    the room for new ones, or a system turn of more than half the budget, makes a
+    window longer; new turns always get a quarter of the budget.  Null texts and roles count as
     empty.  Turns with equal numbers are ordered by role and text, null turn
     numbers come first, repeated rows stay repeated, and rows without a
     conv_id form one conversation.  Other columns are ignored.
@@ -55,13 +57,16 @@ def format_windows(turns: DataFrame, *, budget: int = 1024, history_turns: int =
             .withColumn("at", F.row_number().over(talk))
             .withColumn("end", F.sum("tokens").over(so_far))
             .withColumn("begin", F.col("end") - F.col("tokens")))
-    # The grid of budgets cuts the prefix sums.  A turn across a grid line joins
+    history_tokens = min(history_tokens, budget // 4) if history_turns else 0
+    system = F.coalesce(F.max(F.when(F.col("role") == "system", F.col("tokens"))).over(Window.partitionBy("conv_id")), F.lit(0))
+    rows = rows.withColumn("room", F.greatest(F.lit(budget - history_tokens) - system, F.lit(max(1, budget // 4))))
+    # The grid of equal rooms cuts the prefix sums.  A turn across a grid line joins
     # the turns before it if they fit together; else it is a window of its own.
-    cell = F.floor(F.col("begin") / budget)
-    across = F.floor((F.col("end") - 1) / budget) > cell
+    cell = F.floor(F.col("begin") / F.col("room"))
+    across = F.floor((F.col("end") - 1) / F.col("room")) > cell
     first = F.min("begin").over(Window.partitionBy("conv_id", "cell"))
     rows = (rows.withColumn("cell", cell)
-            .withColumn("window", 2 * F.col("cell") + F.when(across & (F.col("end") - first > budget), 1).otherwise(0)))
+            .withColumn("window", 2 * F.col("cell") + F.when(across & (F.col("end") - first > F.col("room")), 1).otherwise(0)))
 
     # A turn is repeated in the windows of the next few turns, once in each.
     later = [F.struct(F.lead("window", i).over(talk).alias("window"), F.lead("begin", i).over(talk).alias("begin"))

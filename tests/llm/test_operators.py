@@ -328,3 +328,13 @@ def test_pipeline_stages(spark, sf0001):
     letters = docs.where("text RLIKE '\\\\p{L}'").select("doc_id")
     assert out.join(letters, "doc_id", "left_anti").count() == 0
     assert corpus_pipeline.drop_contaminated(spark, out.select(docs.columns), sf0001).count() == out.count()
+
+
+def test_budget_covers_the_whole_window(spark):
+    """A made-up conversation with a long system turn."""
+    rows = [(1, 0, "system", "x" * 1600)] + [(1, i, "user" if i % 2 else "assistant", "y" * 200) for i in range(1, 60)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=1024).collect()
+    size = {0: 404} | {i: 54 for i in range(1, 60)}
+    sizes = [sum(size[t["at"] - 1] for t in w["turns"]) for w in windows]
+    assert max(sizes) <= 1024 and len(sizes) < 15
+    assert sorted(t["at"] for w in windows for t in w["turns"] if t["new"]) == list(range(1, 61))
