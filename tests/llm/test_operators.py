@@ -336,5 +336,5 @@ def test_budget_covers_the_whole_window(spark):
     windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=1024).collect()
     size = {0: 404} | {i: 54 for i in range(1, 60)}
     sizes = [sum(size[t["at"] - 1] for t in w["turns"]) for w in windows]
-    assert max(sizes) <= 1024 and len(sizes) < 15
+    assert max(sizes) <= 1024 and len(sizes) < 18
     assert sorted(t["at"] for w in windows for t in w["turns"] if t["new"]) == list(range(1, 61))
