@@ -10,7 +10,6 @@ from numscope.functions.validity import RATE_FEATURES
 from numscope.functions.vectors import array_sq_distance
 from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_pca
-from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
     default_model_id, latest_per_group, load_model, model_check, model_rows_per_group, models_frame, score_with_joined_model,
     with_state_model,

@@ -14,7 +14,7 @@ from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
     latest_per_group, model_rows_per_group, models_frame, score_with_joined_model, value_map,
 )
-from numscope.plans.common import current_valid, group_runs, new_id, rates, write_table
+from numscope.plans.common import current_valid, group_runs, new_id, rates
 from numscope.plans.quality import utc_day
 from numscope.session import ensure_checkpoint_dir, run_folder
 from numscope.sources.rates import superseded_at
