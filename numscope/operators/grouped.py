@@ -23,7 +23,7 @@ share of the rows.  Instead every step below is one distributed pass for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from numscope.operators.decomposition import canonical_sign
+from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.joins import BROADCAST_BYTES
 from numscope.operators.silhouette import array_silhouette
+from numscope.operators.sweep import Sweep, packed, total
 from numscope.session import ensure_checkpoint_dir
 
 
@@ -136,6 +138,46 @@ def grouped_kmeans(df: DataFrame, group: Sequence[str], keys: Sequence[str], zs:
     return labelled, ordered.select(*group, F.posexplode("points").alias("cluster", "center"))
 
 
+def sweep_groups(df: DataFrame, group: str, keys: Sequence[str], features: Sequence[str], ks: Sequence[int],
+                 seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+    """Fit k-means in each group with every number of clusters in ``ks`` and
+    score the fits: ``group, k, n_clusters, cost, raw, scaled``, the last two
+    being silhouettes.  The fits are those of :func:`grouped_kmeans`.  A fit
+    starts from the first k of the same drawn points, so they are drawn once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    sweep, most, zs = Sweep(tuple(ks), len(features)), max(ks), [f"z_{f}" for f in features]
+    stats = group_scaler_stats(df, [group], features).checkpoint()
+    scaled = standardize_by_group(df, [group], features, stats=stats).select(
+        group, *keys, *[F.col(z).cast("double").alias(z) for z in zs], F.lit(most).alias("_k"))
+    scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        small = stats.count() * (8 * sum(ks) * len(zs) + 64) <= BROADCAST_BYTES
+        drawn = _seed_centres(scaled, [group], keys, zs, most, seed, small)
+    finally:
+        scaled.unpersist()
+    points = [c for i in range(most) for c in _centre(i, zs)]
+    means, stds = [f"m_{f}" for f in features], [f"s_{f}" for f in features]
+
+    def starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres = batch[points].to_numpy(float).reshape(len(batch), most, -1)
+            yield batch[[group]].assign(model=[sweep.model(m, s, [c[:k] for k in ks]) for m, s, c in zip(
+                batch[means].to_numpy(float), batch[stds].to_numpy(float), centres)])
+
+    key = f"`{group}` {df.schema[group].dataType.simpleString()}, model binary"
+    models = _settled(stats.join(drawn, group).select(group, *means, *stds, *points).mapInPandas(starts, key), small)
+    blocks = packed(df, group, features).persist(StorageLevel.MEMORY_AND_DISK)
+    largest = F.pandas_udf(lambda m: m.map(lambda b: np.frombuffer(b)[-1]), "double")
+    try:
+        for _ in range(max_iter):
+            models = _settled(total(blocks, models, group, sweep.members, sweep.moved), small)
+            if (models.agg(F.max(largest("model"))).first()[0] or 0.0) <= tol * tol:
+                break
+        return sweep.scores(blocks, models, group).checkpoint()
+    finally:
+        blocks.unpersist()
+
+
 def grouped_moments(df: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per group: n, mean m<i>, sample std s<i>, sample covariance c<i>_<j>."""
     xs = [F.col(f).cast("double") for f in features]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from numscope.functions.validity import RATE_FEATURES, valid_features
 from numscope.functions.vectors import nearest_sql, scaled_sql
 from numscope.operators.features import group_scaler_stats, standardize_by_group
-from numscope.operators.grouped import grouped_kmeans, grouped_silhouette
+from numscope.operators.grouped import grouped_kmeans, grouped_silhouette, sweep_groups
 from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
     latest_per_group, model_rows_per_group, models_frame, score_with_joined_model, value_map,
@@ -158,10 +158,8 @@ def silhouette_per_state_k(spark: SparkSession, data_dir: str, ks: tuple[int, ..
     c = current_valid(spark, data_dir).select("state_code", *KEY, *FEATURES).checkpoint()
     sizes = (c.groupBy("state_code", *FEATURES).agg(F.count("*").alias("n"))
              .groupBy("state_code").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_distinct")))
-    each_k = standardize_by_group(c, ["state_code"], FEATURES).withColumn("k", F.explode(F.array(*map(F.lit, ks))))
-    labelled, _ = grouped_kmeans(each_k, ["state_code", "k"], KEY, Z, k=max(ks), seed=seed, group_k="k")
-    scores = grouped_silhouette(labelled, ["state_code", "k"], FEATURES).groupBy("state_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("k", "silhouette"))).alias("by_k"))
+    labels = sweep_groups(c, "state_code", KEY, FEATURES, ks, seed)
+    scores = labels.groupBy("state_code").agg(F.map_from_entries(F.collect_list(F.struct("k", "raw"))).alias("by_k"))
     values = F.array(*[F.when(F.col("n_distinct") >= k, F.try_element_at("by_k", F.lit(k))) for k in ks])
     return (sizes.join(scores, "state_code", "left").withColumn("silhouettes", values)
             .withColumn("silhouette", F.array_max("silhouettes"))
