@@ -126,8 +126,10 @@ def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def ingest_pending(spark: SparkSession, src: DataFrame, state_dir: str, files_per_batch: int = 1000,
                    stop_after: int | None = None) -> int:
-    """Parse the files not yet done in upload order, in batches of about
-    ``files_per_batch``; files of the same moment share a batch.  Returns the
+    """Parse the files not yet done in upload order, batch by batch; files of
+    the same moment share a batch.  The first batch has about
+    ``files_per_batch`` files and each later one twice as many as the one
+    before: first rows come soon, and many files need few batches.  Returns the
     number of batches done, at most ``stop_after``.
 
     The lines are first dealt out to the batches in one pass, so that a batch
@@ -139,15 +141,16 @@ def ingest_pending(spark: SparkSession, src: DataFrame, state_dir: str, files_pe
     files = src.filter(F.col("line_no") == 1).select("file_id", F.unix_micros("uploaded_at").alias("moment"))
     if done is not None:
         files = files.join(done.select("file_id"), "file_id", "left_anti")
-    n_batches = math.ceil(files.count() / files_per_batch)
-    if not n_batches:
+    n_files = files.count()
+    if not n_files:
         return 0
-    shares = [i / n_batches for i in range(1, n_batches)] or [1.0]
-    cuts = files.agg(F.percentile_approx("moment", shares, 100 * n_batches)).first()[0] or []
+    n_batches = math.ceil(math.log2(n_files / files_per_batch + 1))
+    shares = [(2 ** i - 1) * files_per_batch / n_files for i in range(1, n_batches)] or [1.0]
+    cuts = files.agg(F.percentile_approx("moment", shares, 100_000)).first()[0] or []
     part = F.size(F.filter(F.lit(cuts), lambda c: c < F.col("moment")))
     staged = run_folder(spark, "staged", state_dir)
     (src.join(files.select("file_id", part.alias("part")), "file_id")
-     .repartition("part", F.pmod(F.xxhash64("file_id", "line_no"), F.lit(16)))
+     .repartition("part", F.pmod(F.xxhash64("file_id", "line_no"), F.expr("shiftleft(1L, part)")))
      .write.partitionBy("part").parquet(staged))
     parts = sorted(r[0] for r in spark.read.parquet(staged).select("part").distinct().collect())[:stop_after]
     first = 0 if done is None else done.agg(F.max("batch")).first()[0] + 1

@@ -122,6 +122,17 @@ def test_incremental_ingest_restarts_without_gaps(spark, sf0001, scratch):
     assert got == want
 
 
+def test_many_files_need_few_batches(spark, scratch):
+    # made-up uploads of one row each
+    text = ["District,Murder,Assault,UrbanPop,Rape", "A,1,2,3,4"]
+    lines = spark.createDataFrame([(f, f"{f}.csv", dt.datetime(2024, 1, 1, 0, f), i + 1, t) for f in range(40)
+                                   for i, t in enumerate(text)], CSV_LINES_SCHEMA)
+    assert uploads.ingest_pending(spark, lines, scratch, files_per_batch=1) == 6
+    sizes = spark.read.parquet(f"{scratch}/manifest").groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in sizes] == [1, 2, 4, 8, 16, 9]
+    assert sorted(r["file_id"] for r in uploads.ingested_rows(spark, scratch).collect()) == list(range(40))
+
+
 def test_cluster_csv_job_laws(spark, sf0001, scratch):
     import numpy as np
 
