@@ -6,6 +6,7 @@ with the features murder, assault, urban_pop, rape in that order.
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark import StorageLevel
@@ -33,6 +34,7 @@ from numscope.sources.tables import DISTRICT_RATES_SCHEMA
 FEATURES = list(RATE_FEATURES)
 Z = [f"z_{f}" for f in FEATURES]
 KEY = ["district_id", "year"]
+PARTITION_ROWS = 1_000_000
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -257,7 +259,8 @@ def kmeans_seed_stability(spark: SparkSession, data_dir: str, k: int = 2,
                           runs: tuple[tuple[int, int | None], ...] = ((1, None), (2, None), (3, None), (1, 1), (1, 4), (1, 7))) -> DataFrame:
     """Refit with other seeds and partitionings; compare each fit with the
     first by cost, cluster sizes, largest centre shift and the share of rows
-    given the same cluster.  All labellings are computed in one pass, since
+    given the same cluster.  A run's number of partitions is meant for each
+    ``PARTITION_ROWS`` rows or part of them.  All labellings are computed in one pass, since
     every model is a literal expression."""
     import numpy as np
 
@@ -270,6 +273,8 @@ def kmeans_seed_stability(spark: SparkSession, data_dir: str, k: int = 2,
         scaler = fit_scaler(c, FEATURES)
         fits = []
         for seed, parts in runs:
+            if parts:  # no task gets more rows for there being more in all
+                parts *= max(1, math.ceil(scaler.n / PARTITION_ROWS))
             vectors = ScaledVectors(c, scaler, partitions=parts)
             try:
                 fits.append((seed, parts, vectors.fit(k, seed=seed)))

@@ -30,3 +30,9 @@ def test_groups_with_every_k_at_once(spark):
         labelled, _ = grouped_kmeans(standardize_by_group(df, ["g"], ["x", "y"]), ["g"], ["id"], ["z_x", "z_y"], k=k)
         for r in grouped_silhouette(labelled, ["g"], ["x", "y"]).collect():
             assert got[r["g"], k] == pytest.approx(r["silhouette"], abs=1e-9)
+
+
+def test_partitions_grow_with_the_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(rates, "PARTITION_ROWS", 500)
+    (row,) = rates.kmeans_seed_stability(spark, sf0001, runs=((1, 1),)).collect()
+    assert row["partitions"] == -(-sum(row["sizes"]) // 500) > 1
