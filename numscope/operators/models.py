@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from numscope.functions.validity import RATE_FEATURES
 from numscope.functions.vectors import array_nearest, array_scaled, dot, nearest_center, zscore
 from numscope.operators.joins import broadcast_if_small
+from numscope.operators.silhouette import UNROLL_MAX_TERMS
 
 SAVED_MODELS_SCHEMA = T.StructType([
     T.StructField("model_id", T.LongType()),
@@ -170,6 +171,36 @@ def score_with_joined_model(df: DataFrame) -> DataFrame:
             .drop("_x", "_near"))
 
 
+def label_with_joined_models(rows: DataFrame, models: DataFrame, on: str, when: str = "true") -> DataFrame:
+    """Join each row with its k-means models, where ``when`` holds, and append
+    the nearest centre's number as ``cluster`` (the lowest on a tie, null where
+    a feature is missing).  Of a model, ``model_id`` and ``created_at`` stay.
+
+    The models' numbers become plain columns, whose arithmetic is compiled;
+    functions on arrays take about ten times as long.  They serve where models
+    are too large to unroll."""
+    k, d = (v or 1 for v in models.agg(F.max(F.size("vectors")), F.max(F.size("features"))).first())
+    kept = ["model_id", "created_at"]
+    if k * d > UNROLL_MAX_TERMS:
+        joined = rows.join(broadcast_if_small(models), on).where(when)
+        return score_with_joined_model(joined).withColumn("cluster", F.expr("nullif(cluster, -1)")).select(
+            *rows.columns, *[c for c in kept if c not in rows.columns], "cluster")
+    wide = models.selectExpr(
+        on, *[c for c in kept if c != on], *[e for j in range(d) for e in (
+            f"get(features, {j}) AS _f{j}", f"get(means, {j}) AS _m{j}", f"coalesce(get(stds, {j}), 0D) AS _s{j}")],
+        *[f"CASE WHEN size(get(vectors, {i})) = size(features) THEN coalesce(get(get(vectors, {i}), {j}), 0D) END AS _c{i}_{j}"
+          for i in range(k) for j in range(d)])
+    value = " ".join(f"WHEN '{f}' THEN CAST({f} AS DOUBLE)" for f in RATE_FEATURES)
+    z = [f"CASE WHEN _s{j} = 0 THEN 0D ELSE (CASE _f{j} {value} END - _m{j}) / _s{j} END AS _z{j}" for j in range(d)]
+    away = [" + ".join(f"(_z{j} - _c{i}_{j}) * (_z{j} - _c{i}_{j})" for j in range(d)) + f" AS _d{i}" for i in range(k)]
+    least = f"least({', '.join(f'_d{i}' for i in range(k))})" if k > 1 else "_d0"
+    number = ", ".join(f"CASE WHEN _d{i} = _least THEN {i} END" for i in range(k))
+    keep = [*rows.columns, *[c for c in kept if c not in rows.columns]]
+    centres, distances = [f"_c{i}_{j}" for i in range(k) for j in range(d)], [f"_d{i}" for i in range(k)]
+    return (rows.join(broadcast_if_small(wide), on).where(when).selectExpr(*keep, *centres, *z).selectExpr(*keep, *away)
+            .selectExpr(*keep, *distances, f"{least} AS _least").selectExpr(*keep, f"coalesce({number}) AS cluster"))
+
+
 # ---- writing models ---------------------------------------------------------
 
 def model_rows(spark: SparkSession, model_id: int, algorithm: str, state_code: str | None,

@@ -12,7 +12,7 @@ from numscope.operators.features import group_scaler_stats, standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_silhouette, sweep_groups
 from numscope.operators.joins import broadcast_if_small
 from numscope.operators.models import (
-    latest_per_group, model_rows_per_group, models_frame, score_with_joined_model, value_map,
+    label_with_joined_models, latest_per_group, model_rows_per_group, models_frame, score_with_joined_model, value_map,
 )
 from numscope.plans.common import current_valid, group_runs, new_id, rates
 from numscope.plans.quality import utc_day
@@ -124,7 +124,7 @@ def request_drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     first = tables["rate_stream"].groupBy("msg_id").agg(F.min_by(
         F.struct("model_id", "event_time", *FEATURES), "arrival_time").alias("r")).select("r.*").where(valid_features())
     month = F.trunc(utc_day("event_time"), "month").alias("month")
-    requests = score_with_joined_model(first.join(broadcast_if_small(models), "model_id")).groupBy(
+    requests = label_with_joined_models(first, models, "model_id").groupBy(
         "model_id", month, "cluster").agg(F.count("*").alias("n_requests"))
 
     spans = rates(spark, data_dir).select("state_code", *KEY, *FEATURES, "reported_at", "record_id").withColumn(
@@ -132,8 +132,8 @@ def request_drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scoped = spans.select(*FEATURES, F.col("reported_at").alias("since"), F.inline(F.array(
         F.struct(F.col("state_code").alias("scope"), F.col("until_here").alias("until")),
         F.struct(F.lit(ALL).alias("scope"), "until"))))
-    known = scoped.join(broadcast_if_small(models), "scope").where("created_at >= since AND (until IS NULL OR created_at < until)")
-    training = score_with_joined_model(known).groupBy("model_id", "cluster").agg(F.count("*").alias("n_training"))
+    training = label_with_joined_models(
+        scoped, models, "scope", "created_at >= since AND (until IS NULL OR created_at < until)").groupBy("model_id", "cluster").agg(F.count("*").alias("n_training"))
 
     # From here on, a row per model, month and cluster.
     each = (requests.select("model_id", "month").distinct()

@@ -36,3 +36,15 @@ def test_partitions_grow_with_the_rows(spark, sf0001, monkeypatch):
     monkeypatch.setattr(rates, "PARTITION_ROWS", 500)
     (row,) = rates.kmeans_seed_stability(spark, sf0001, runs=((1, 1),)).collect()
     assert row["partitions"] == -(-sum(row["sizes"]) // 500) > 1
+
+
+@pytest.mark.parametrize("terms", [0, 256])
+def test_labels_with_joined_models(spark, sf0001, monkeypatch, terms):
+    monkeypatch.setattr(saved, "UNROLL_MAX_TERMS", terms)
+    kmeans = models.all_models(spark, sf0001).where("algorithm = 'kmeans'").select(
+        "model_id", "created_at", "features", "means", "stds", "vectors").withColumn("all", F.lit(1))
+    rows = models.current_valid(spark, sf0001).limit(50).withColumn("all", F.lit(1)).checkpoint()
+    key = ["district_id", "year", "model_id", "cluster"]
+    got = saved.label_with_joined_models(rows, kmeans, "all").select(key)
+    want = saved.score_with_joined_model(rows.join(kmeans, "all")).select(key)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
