@@ -3,6 +3,7 @@ rates with them, and fitting one model per province."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +47,10 @@ def _model(spark: SparkSession, data_dir: str, algorithm: str, model_id: int | N
     return load_model(models_frame(sm, mv), mid, algorithm)
 
 
-def _scored(spark: SparkSession, data_dir: str, model_id: int | None) -> tuple[DataFrame, object]:
+def _scored(spark: SparkSession, data_dir: str, model_id: int | None, c: DataFrame | None = None) -> tuple[DataFrame, object]:
     """C with the model's z columns, cluster and distance (literal model)."""
     m = _model(spark, data_dir, "kmeans", model_id)
-    c = current_valid(spark, data_dir)
+    c = current_valid(spark, data_dir) if c is None else c
     zcols = [f"z_{j}" for j in range(len(m.features))]
     scaled = c.select("*", *m.z_columns())
     idx, sq = m.nearest([F.col(z) for z in zcols])
@@ -92,11 +93,16 @@ def saved_pca_variance(spark: SparkSession, data_dir: str, model_id: int | None
 
 
 def saved_model_silhouette(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    scored, m = _scored(spark, data_dir, model_id)
-    lab = scored.select("cluster", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES],
-                        *[f"z_{j}" for j in range(len(m.features))])
-    res = silhouette_scores(lab, {"raw": [f"r_{f}" for f in FEATURES],
-                                  "scaled": [f"z_{j}" for j in range(len(m.features))]}, "cluster", allow_single=True)
+    c = current_valid(spark, data_dir).select(*FEATURES)
+    c.persist(StorageLevel.MEMORY_AND_DISK)  # statistics and scoring passes
+    try:
+        scored, m = _scored(spark, data_dir, model_id, c)
+        lab = scored.select("cluster", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES],
+                            *[f"z_{j}" for j in range(len(m.features))])
+        res = silhouette_scores(lab, {"raw": [f"r_{f}" for f in FEATURES],
+                                      "scaled": [f"z_{j}" for j in range(len(m.features))]}, "cluster", allow_single=True)
+    finally:
+        c.unpersist()
     rows = [(space, sc.n_clusters, sc.silhouette) for space, sc in res.items()]
     return spark.createDataFrame(rows, "space string, n_clusters int, silhouette double")
 

@@ -48,3 +48,15 @@ def test_labels_with_joined_models(spark, sf0001, monkeypatch, terms):
     got = saved.label_with_joined_models(rows, kmeans, "all").select(key)
     want = saved.score_with_joined_model(rows.join(kmeans, "all")).select(key)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_saved_model_is_scored_on_kept_rates(spark, sf0001, monkeypatch):
+    seen = []
+
+    def scores(df, *args, **kwargs):
+        seen.append(df._jdf.queryExecution().withCachedData().toString())
+        return silhouette_scores(df, *args, **kwargs)
+
+    monkeypatch.setattr(models, "silhouette_scores", scores)
+    assert models.saved_model_silhouette(spark, sf0001).count() == 2
+    assert "InMemoryRelation" in seen[0]
