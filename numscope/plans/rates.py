@@ -23,6 +23,7 @@ from numscope.operators.features import (
 )
 from numscope.operators.keyed_table import merge_latest, read_keyed
 from numscope.operators.silhouette import silhouette_score, silhouette_scores, with_silhouette
+from numscope.operators.sweep import score_fits
 from numscope.plans.common import (
     append_run, current_valid, entries_frame, hash_fraction, kmeans_run_entries,
     pca_run_entries, rates, write_table,
@@ -485,11 +486,13 @@ def compare_fits(spark: SparkSession, data_dir: str, kmeans_ks: tuple[int, ...]
         pfit = fit_pca(c, FEATURES, max(pca_ks))
         vectors = ScaledVectors(c, pfit.scaler)
         try:
-            for k in kmeans_ks:
-                fit = vectors.fit(k, seed=1)
-                rows.append(("kmeans", k, "silhouette_score", raw_silhouette(fit.assign(c, z_prefix=None))))
+            fits = [vectors.fit(k, seed=1).centers for k in kmeans_ks]
         finally:
             vectors.release()
+        for k, score in zip(kmeans_ks, score_fits(c, pfit.scaler, fits)):
+            if score["raw"] is None:
+                raise ValueError("silhouette needs at least two clusters")
+            rows.append(("kmeans", k, "silhouette_score", score["raw"]))
         for k in pca_ks:
             rows += [("pca", k, f"pca_expl_var_{i}", pfit.ratios[i]) for i in range(k)]
     finally:

@@ -60,3 +60,13 @@ def test_saved_model_is_scored_on_kept_rates(spark, sf0001, monkeypatch):
     monkeypatch.setattr(models, "silhouette_scores", scores)
     assert models.saved_model_silhouette(spark, sf0001).count() == 2
     assert "InMemoryRelation" in seen[0]
+
+
+def test_scores_of_several_fits(spark):
+    df = points(spark)
+    fits = [fit_kmeans(df, ["x", "y"], k=k) for k in (2, 4)]
+    for fit, got in zip(fits, score_fits(df, fits[0].scaler, [f.centers for f in fits])):
+        labelled = fit.assign(df)
+        want = silhouette_scores(labelled, {"raw": ["x", "y"], "scaled": ["z_x", "z_y"]}, "cluster")
+        assert (got["raw"], got["scaled"]) == pytest.approx((want["raw"].silhouette, want["scaled"].silhouette))
+        assert got["n_clusters"] == labelled.select("cluster").distinct().count()
