@@ -502,28 +502,20 @@ def compare_fits(spark: SparkSession, data_dir: str, kmeans_ks: tuple[int, ...]
 
 def compare_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = tuple(range(2, 9))) -> DataFrame:
     """Per k: clusters found, cost, and silhouette on raw and scaled
-    features.  C is scaled once; each k is one MLlib fit on the shared
-    cached vectors, then one statistics and one scoring pass."""
+    features.  C is scaled once; each k is one MLlib fit, and all fits are
+    scored together."""
     from numscope.operators.clustering import ScaledVectors
 
     c = current_valid(spark, data_dir).select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
     c.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
     try:
-        vectors = ScaledVectors(c, fit_scaler(c, FEATURES))
+        scaler = fit_scaler(c, FEATURES)
+        vectors = ScaledVectors(c, scaler)
         try:
-            for k in ks:
-                fit = vectors.fit(k, seed=1)
-                lab = fit.assign(c)
-                lab.persist(StorageLevel.MEMORY_AND_DISK)  # summary, statistics and scoring passes
-                try:
-                    summ = cluster_summary(lab, Z).agg(F.count(F.lit(1)).alias("n"), F.sum("cost").alias("cost")).first()
-                    both = silhouette_scores(lab, {"raw": FEATURES, "scaled": Z}, "cluster", allow_single=True)
-                finally:
-                    lab.unpersist()
-                rows.append((k, int(summ["n"]), float(summ["cost"]), both["raw"].silhouette, both["scaled"].silhouette))
+            fits = [vectors.fit(k, seed=1).centers for k in ks]
         finally:
             vectors.release()
+        rows = [(k, r["n_clusters"], r["cost"], r["raw"], r["scaled"]) for k, r in zip(ks, score_fits(c, scaler, fits))]
     finally:
         c.unpersist()
     return spark.createDataFrame(rows, "k int, n_clusters int, cost double, silhouette_raw double, silhouette_scaled double")

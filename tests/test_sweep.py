@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from numscope.operators import models as saved
-from numscope.operators.clustering import fit_kmeans
+from numscope.operators.clustering import cluster_summary, fit_kmeans
 from numscope.operators.features import standardize_by_group
 from numscope.operators.grouped import grouped_kmeans, grouped_silhouette, sweep_groups
 from numscope.operators.silhouette import silhouette_scores
@@ -70,3 +70,5 @@ def test_scores_of_several_fits(spark):
         want = silhouette_scores(labelled, {"raw": ["x", "y"], "scaled": ["z_x", "z_y"]}, "cluster")
         assert (got["raw"], got["scaled"]) == pytest.approx((want["raw"].silhouette, want["scaled"].silhouette))
         assert got["n_clusters"] == labelled.select("cluster").distinct().count()
+        summary = cluster_summary(labelled, ["z_x", "z_y"]).agg({"cost": "sum"})
+        assert got["cost"] == pytest.approx(summary.first()[0])
