@@ -24,7 +24,7 @@ from numscope.llm.mixing import plan_mix, take_mix, target_sizes
 from numscope.llm.pages import main_text
 from numscope.llm.pseudonyms import Pseudonymizer
 from numscope.llm.sharding import assign_shards
-from numscope.llm.similar import similar_groups
+from numscope.llm.similar import family_groups, similar_groups
 from numscope.llm.substrings import remove_repeats
 
 RNG = random.Random(5)
@@ -108,6 +108,20 @@ def test_large_families_are_joined_block_by_block(spark, monkeypatch):
     assert got == dict(enumerate(group))
 
 
+def test_common_passages_do_not_tie_documents_together(spark, monkeypatch):
+    """Only the last two texts are alike; all share passages of 25 words."""
+    compared = []
+    monkeypatch.setattr("numscope.llm.similar.family_groups", lambda texts, members, *a: compared.extend(
+        r["name"] for r in members.collect()) or family_groups(texts, members, *a))
+    common = [f"p{k}" for k in range(75)]
+    own = [[f"d{i}w{k}" for k in range(425)] for i in range(60)]
+    texts = [" ".join(common[:25] + w[:200] + common[25:50] + w[200:] + common[50:]) for w in own]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " changed"])), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar_groups(rows, F.col("doc_id"), F.col("text")).collect()}
+    assert got == {i: min(i, 59) for i in range(61)}
+    assert len(compared) == 2
+
+
 def test_rows_without_id_are_linked(spark):
     w = prose(200)
     other = prose(200)
