@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -332,6 +333,29 @@ def test_repeated_documents_are_apart_in_the_shards(spark):
     assert shard(spark, docs.where("false"), "").count() == 0
 
 
+def shuffle_files(spark) -> dict[str, int]:
+    """Size of every shuffle file of the session."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {p.name: p.stat().st_size for d in disk.localDirsString() for p in Path(d).rglob("shuffle_*.data")}
+
+
+def test_sharding_moves_texts_twice_at_most(spark, scratch):
+    """Made-up texts of random digits, which do not shrink when compressed.
+    Some rows repeat, some have no text."""
+    rows = [(i, "%x" % RNG.getrandbits(40_000) if i % 50 else None, "en", f"s{i % 3}", i) for i in range(400)]
+    spark.createDataFrame(rows + rows[:100], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    before = shuffle_files(spark)
+    shard(spark, docs, "").write.parquet(f"{scratch}/shards")
+    moved = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert moved < 2.2 * docs.agg(F.sum(F.length("text"))).first()[0]
+    placed = spark.read.parquet(f"{scratch}/shards")
+    assert placed.select(docs.columns).exceptAll(docs).count() == 0 and placed.count() == 500
+    for s in range(8):
+        slots = sorted(r["slot"] for r in placed.where(F.col("shard") == s).collect())
+        assert slots and slots == list(range(len(slots)))
+
+
 def test_pipeline_stages(spark, sf0001):
     """Every stage keeps the columns and finds what it is there for."""
     out = corpus_pipeline.run(spark, sf0001)
