saved_model_silhouette: find each row's nearest centre only once

Symptom: The time per row stayed high on large tables, about three quarters of it in the two passes over the kept rates.
Evidence: Both passes found the nearest centre again, in the filter and in the values. Their generated methods had 11 KB of bytecode; the JVM doesn't compile methods above 8 KB, so every row was interpreted.
Fix: Keep the rates together with their cluster, so that the statistics and the scores read it. The largest generated method now has 4.7 KB.
Effect: at 1 GB of input CPU 957 -> 284 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8479 -> 710 s, shuffle 5.88 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 6.05 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 823 -> 267 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.93 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -93,16 +93,15 @@ def saved_pca_variance(spark: SparkSession, data_dir: str, model_id: int | None
 
 
 def saved_model_silhouette(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    c = current_valid(spark, data_dir).select(*FEATURES)
-    c.persist(StorageLevel.MEMORY_AND_DISK)  # statistics and scoring passes
+    scored, m = _scored(spark, data_dir, model_id, current_valid(spark, data_dir).select(*FEATURES))
+    labelled = scored.select("cluster", *FEATURES)
+    labelled.persist(StorageLevel.MEMORY_AND_DISK)  # find the nearest centres once for statistics and scoring
     try:
-        scored, m = _scored(spark, data_dir, model_id, c)
-        lab = scored.select("cluster", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES],
-                            *[f"z_{j}" for j in range(len(m.features))])
-        res = silhouette_scores(lab, {"raw": [f"r_{f}" for f in FEATURES],
-                                      "scaled": [f"z_{j}" for j in range(len(m.features))]}, "cluster", allow_single=True)
+        both = labelled.select("cluster", *[F.col(f).cast("double").alias(f"r_{f}") for f in FEATURES], *m.z_columns())
+        res = silhouette_scores(both, {"raw": [f"r_{f}" for f in FEATURES],
+                                       "scaled": [f"z_{j}" for j in range(len(m.features))]}, "cluster", allow_single=True)
     finally:
-        c.unpersist()
+        labelled.unpersist()
     rows = [(space, sc.n_clusters, sc.silhouette) for space, sc in res.items()]
     return spark.createDataFrame(rows, "space string, n_clusters int, silhouette double")
 

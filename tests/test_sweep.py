@@ -13,6 +13,9 @@ from numscope.operators.grouped import grouped_kmeans, grouped_silhouette, sweep
 from numscope.operators.silhouette import silhouette_scores
 from numscope.operators.sweep import score_fits
 from numscope.plans import models, rates
+from numscope.sources.tables import DISTRICT_RATES_SCHEMA
+
+from .frames import rate_row
 
 
 def points(spark, n=300):
@@ -59,7 +62,24 @@ def test_saved_model_is_scored_on_kept_rates(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(models, "silhouette_scores", scores)
     assert models.saved_model_silhouette(spark, sf0001).count() == 2
-    assert "InMemoryRelation" in seen[0]
+    scoring, kept = seen[0].split("InMemoryRelation")
+    assert kept.strip().startswith("[cluster") and "least(" not in scoring  # nearest centres are not found again
+
+
+def test_saved_model_silhouette_leaves_out_unusable_rates(spark, scratch):
+    """Made-up reports: four usable ones, one sent twice, one replaced later."""
+    unusable = [rate_row(7, 5, 2000, murder=None), rate_row(8, 6, 2000, murder=float("nan")), rate_row(9, 7, 2000, rape=-1.0)]
+    usable = [rate_row(i, i, 2000, day=2, murder=m) for i, m in enumerate((0.0, 2.0, 10.0, 12.0))]
+    names = ["murder", "assault", "urban_pop", "rape"]
+    tables = saved.model_rows(spark, 1, "kmeans", None, names, [0.0] * 4, [2.0, 0.0, 0.0, 0.0], [[0.5, 0, 0, 0], [5.5, 0, 0, 0]])
+    for case, rows in {"none": unusable, "four": [*unusable, *usable, usable[0], rate_row(6, 1, 2000, murder=50.0)]}.items():
+        spark.createDataFrame(rows, DISTRICT_RATES_SCHEMA).write.parquet(f"{scratch}/{case}/district_rates.parquet")
+        for name, table in zip(("saved_models", "model_vectors"), tables):
+            table.write.parquet(f"{scratch}/{case}/{name}.parquet")
+    assert {tuple(r) for r in models.saved_model_silhouette(spark, f"{scratch}/none").collect()} == {("raw", 0, None), ("scaled", 0, None)}
+    four = models.saved_model_silhouette(spark, f"{scratch}/four").collect()
+    assert [r["n_clusters"] for r in four] == [2, 2]
+    assert [r["silhouette"] for r in four] == pytest.approx([1 - (4 / 122 + 4 / 82) / 2] * 2)
 
 
 def test_scores_of_several_fits(spark):
