fill_missing_rates: shuffle the rates without the windows' own columns

Symptom: The job shuffled far more than it reads, and the second shuffle wrote twice as much as the first for fewer rows.
Evidence: The windows that look for the nearest year need a column of year and value for each rate. Spark added these four columns before moving the rows to their district, so every value was moved several times.
Fix: Move and sort the rows by district first; the windows' columns are added after that.
Effect: at 1 GB of input CPU 662 -> 590 s, shuffle 3.16 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 31 s, peak JVM execution memory of a task 453 -> 302 MB; at 6 GB of input CPU 2998 -> 2518 s, shuffle 19.33 -> 10.10 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.21 GB, longest task 17 -> 29 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 548 -> 565 s, shuffle 2.64 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 13 -> 26 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -50,7 +50,9 @@ def fill_missing_rates(spark: SparkSession, data_dir: str, out_dir: str | None =
     usable = {f: usable_value(f) for f in FEATURES}
     current = current_rates(rates(spark, data_dir)).select("district_id", "year", "state_code", *[
         v.alias(f) for f, v in usable.items()])
-    filled = current.select("*", *[nearest_in_time(F.col(f), "year", "district_id").alias(f"new_{f}") for f in FEATURES])
+    # Each rate's windows add a column of their own: move and sort the rows before that.
+    histories = current.repartition("district_id").sortWithinPartitions("district_id", "year")
+    filled = histories.select("*", *[nearest_in_time(F.col(f), "year", "district_id").alias(f"new_{f}") for f in FEATURES])
     replaced = [(F.col(f).isNull() & F.col(f"new_{f}").isNotNull()).cast("int") for f in FEATURES]
     present = [F.col(f"new_{f}").isNotNull() for f in FEATURES]
     out = filled.select("district_id", "year", "state_code", *[F.col(f"new_{f}").alias(f) for f in FEATURES],

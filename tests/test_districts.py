@@ -10,6 +10,7 @@ import pytest
 
 from numscope.operators.neighbours import nearest_rows
 from numscope.plans import districts
+from numscope.plans.common import write_table
 from numscope.sources.tables import CSV_LINES_SCHEMA, DISTRICT_RATES_SCHEMA
 
 from .frames import rate_row
@@ -60,6 +61,26 @@ def test_histories_are_filled_and_analysed(spark, scratch):
     assert filled[3, 2000]["murder"] is None and not filled[3, 2000]["complete"]
 
 
+def test_gaps_are_filled_from_the_nearest_year(spark, scratch, monkeypatch):
+    """Made-up reports: one sent twice, one replaced later, some without a district."""
+    given = {(1, 2000): 1.0, (1, 2001): None, (1, 2002): 3.0, (1, 2004): math.nan, (None, 2000): -1.0, (None, 2003): 7.0}
+    rows = [rate_row(i, d, y, day=2, murder=m) for i, ((d, y), m) in enumerate(given.items())]
+    spark.createDataFrame([*rows, rows[0], rate_row(50, 1, 2001, murder=9.0)],
+                          DISTRICT_RATES_SCHEMA).write.parquet(f"{scratch}/district_rates.parquet")
+    plans = []
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(df, path)
+
+    monkeypatch.setattr(districts, "write_table", write)
+    got = {(r["district_id"], r["year"]): (r["murder"], r["n_filled"]) for r in districts.fill_missing_rates(spark, scratch, scratch).collect()}
+    assert got == {(1, 2000): (1.0, 0), (1, 2001): (1.0, 1), (1, 2002): (3.0, 0), (1, 2004): (3.0, 1),
+                   (None, 2000): (7.0, 1), (None, 2003): (7.0, 0)}
+    filling, moved = plans[0].split("Exchange", 1)
+    assert "struct(" in filling and "struct(" not in moved  # only the rates themselves are shuffled
+
+
 def test_uploads_are_linked_and_reviewed(spark, scratch):
     """Made-up lines and names: one unique, one shared, one unknown, one blank."""
     names = {1: " Old  TOWN ", 2: "Shared", 3: "shared", 4: None, 5: "  "}
